@@ -16,15 +16,21 @@ rounded scores go to the smaller item key, in the local and global stages alike.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from conceptlens.operators.latent import ZERO_NORM
 
+# The block scorer runs in Python workers; shipping this module's code by value
+# means workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Rows of the item side per block, and queries per block.
 ITEM_BLOCK_ROWS = 20_000
 QUERY_BLOCK_ROWS = 4_000
