@@ -77,7 +77,9 @@ def term_vector_frame(
     spark: SparkSession, term_ids: np.ndarray, terms: list[str], v: np.ndarray
 ) -> DataFrame:
     """``(term_id, term, vec)`` from the driver-side V (vocabulary-sized)."""
-    pdf = pd.DataFrame({"term_id": term_ids.astype("int32"), "term": terms, "vec": list(v)})
+    pdf = pd.DataFrame(
+        {"term_id": term_ids.astype("int32"), "term": terms, "vec": [row.tolist() for row in np.asarray(v)]}
+    )
     schema = T.StructType(
         [
             T.StructField("term_id", T.IntegerType()),

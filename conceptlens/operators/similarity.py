@@ -213,13 +213,13 @@ def top_n_join(
 
     qb = q.select(
         "*",
-        F.pmod(F.xxhash64(query_key), F.lit(query_blocks)).alias("qb"),
-        F.explode(F.sequence(F.lit(0), F.lit(item_blocks - 1))).alias("db"),
+        F.pmod(F.xxhash64(query_key), F.lit(query_blocks)).cast("int").alias("qb"),
+        F.explode(F.sequence(F.lit(0), F.lit(item_blocks - 1)).cast("array<int>")).alias("db"),
     )
     db = d.select(
         "*",
-        F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("qb"),
-        F.pmod(F.xxhash64(item_key), F.lit(item_blocks)).alias("db"),
+        F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)).cast("array<int>")).alias("qb"),
+        F.pmod(F.xxhash64(item_key), F.lit(item_blocks)).cast("int").alias("db"),
     )
     # Explicit partition counts keep one task per block pair (AQE would merge
     # these small-but-CPU-heavy partitions otherwise).
