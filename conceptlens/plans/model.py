@@ -16,6 +16,7 @@ through the driver.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -26,6 +27,10 @@ from conceptlens.operators import latent, weighting
 from conceptlens.session import cut_lineage
 
 DEFAULT_K = 18
+# Nonzeros of A per partition of the SVD input. Every ARPACK iteration is one
+# Spark job over these partitions, so fewer, fuller partitions cut the
+# per-iteration scheduling cost without limiting a large corpus.
+SVD_NONZEROS_PER_PARTITION = 2_000_000
 
 
 @dataclass
@@ -77,7 +82,9 @@ class LsaModel:
         idf_values = [float(r["idf"]) for r in vocab_rows]
         term_ids = np.array([r["term_id"] for r in vocab_rows], dtype=np.int64)
         if n_terms > 0 and n_docs > 0:
-            vectors = latent.tfidf_vectors(documents, terms, idf_values).persist()
+            nonzeros = tf.count()
+            parts = max(1, math.ceil(nonzeros / SVD_NONZEROS_PER_PARTITION))
+            vectors = latent.tfidf_vectors(documents, terms, idf_values).coalesce(parts).persist()
             cached.append(vectors)
             sigma, v = latent.truncated_svd(vectors, k, n_docs, n_terms)
             vectors.unpersist()
