@@ -170,6 +170,7 @@ def top_n_join(
     ks: list[int],
     metric: str = "dot",
     carry: tuple[str, ...] = (),
+    group: str | None = None,
     item_block_rows: int = ITEM_BLOCK_ROWS,
     query_block_rows: int = QUERY_BLOCK_ROWS,
 ) -> DataFrame:
@@ -179,6 +180,9 @@ def top_n_join(
     ``items``: ``item_key``, ``vec`` (array<double>) and the ``carry`` columns.
     ``metric``: ``"dot"`` (plain dot product) or ``"cosine"`` (vectors are
     normalised on their first k concepts; zero vectors are skipped on both sides).
+    ``group``: optional column on both sides; a query is then compared only
+    with the items of its groups (it may appear in several). Each group is cut
+    into blocks by its own size, so one large group is spread over many tasks.
 
     Returns ``query_key, k, rank, item_key, score`` plus ``carry``; ``rank``
     starts at 1. Queries with no candidate have no rows.
@@ -186,12 +190,12 @@ def top_n_join(
     if metric not in ("dot", "cosine"):
         raise ValueError(f"unknown metric {metric!r}")
     spark = queries.sparkSession
-    q = queries.select(query_key, "qvec", F.col("n").cast("int").alias("n")).where(
+    g = group or "_group"
+    gcol = F.col(group).cast("int") if group else F.lit(0)
+    q = queries.select(query_key, "qvec", F.col("n").cast("int").alias("n"), gcol.alias(g)).where(
         F.col("qvec").isNotNull() & (F.col("n") > 0)
     ).persist()
-    d = items.select(item_key, "vec", *carry).where(F.col("vec").isNotNull())
-    n_queries = q.count()
-    n_items = d.count()
+    d = items.select(item_key, "vec", *carry, gcol.alias(g)).where(F.col("vec").isNotNull())
     schema_fields = [
         q.schema[query_key],
         T.StructField("k", T.IntegerType()),
@@ -201,34 +205,47 @@ def top_n_join(
         T.StructField("n", T.IntegerType()),
     ] + [d.schema[c] for c in carry]
     out_schema = T.StructType(schema_fields)
-    if n_queries == 0 or n_items == 0 or not ks:
-        return spark.createDataFrame([], out_schema).select(
-            query_key, "k", F.lit(1).alias("rank"), item_key, "score", *carry
-        ).limit(0)
-
+    result_cols = [query_key, "k", F.col("rank").cast("int").alias("rank"), item_key, "score", *carry]
+
+    # Block plan per group (one row per group: bounded by the number of groups).
+    q_sizes = {r[g]: r["c"] for r in q.groupBy(g).agg(F.count(F.lit(1)).alias("c")).collect()}
+    d_sizes = {r[g]: r["c"] for r in d.groupBy(g).agg(F.count(F.lit(1)).alias("c")).collect()}
+    live = sorted(set(q_sizes) & set(d_sizes))
+    if not live or not ks:
+        empty = spark.createDataFrame([], out_schema).withColumn("rank", F.lit(1))
+        return empty.select(*result_cols)
     parallelism = spark.sparkContext.defaultParallelism
-    item_blocks = max(math.ceil(n_items / item_block_rows), min(parallelism, n_items))
-    query_blocks = max(1, math.ceil(n_queries / query_block_rows))
-    n_groups = item_blocks * query_blocks
-
-    qb = q.select(
-        "*",
-        F.pmod(F.xxhash64(query_key), F.lit(query_blocks)).cast("int").alias("qb"),
-        F.explode(F.sequence(F.lit(0), F.lit(item_blocks - 1)).cast("array<int>")).alias("db"),
+    plan = []
+    for key in live:
+        n_items = d_sizes[key]
+        ib = math.ceil(n_items / item_block_rows)
+        if len(live) == 1:
+            ib = max(ib, min(parallelism, n_items))
+        qb = max(1, math.ceil(q_sizes[key] / query_block_rows))
+        plan.append((int(key), int(ib), int(qb)))
+    n_tasks = sum(ib * qb for _, ib, qb in plan)
+    plan_df = F.broadcast(spark.createDataFrame(plan, f"{g} int, ib int, qb_n int"))
+
+    qx = q.join(plan_df, g).select(
+        query_key, "qvec", "n", g,
+        F.pmod(F.xxhash64(query_key), F.col("qb_n")).cast("int").alias("qb"),
+        F.explode(F.sequence(F.lit(0), F.col("ib") - 1).cast("array<int>")).alias("db"),
     )
-    db = d.select(
-        "*",
-        F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)).cast("array<int>")).alias("qb"),
-        F.pmod(F.xxhash64(item_key), F.lit(item_blocks)).cast("int").alias("db"),
+    dx = d.join(plan_df, g).select(
+        item_key, "vec", *carry, g,
+        F.explode(F.sequence(F.lit(0), F.col("qb_n") - 1).cast("array<int>")).alias("qb"),
+        F.pmod(F.xxhash64(item_key), F.col("ib")).cast("int").alias("db"),
     )
     # Explicit partition counts keep one task per block pair (AQE would merge
     # these small-but-CPU-heavy partitions otherwise).
-    qb = qb.repartition(n_groups, "qb", "db")
-    db = db.repartition(n_groups, "qb", "db")
+    keys = [g, "qb", "db"]
+    qx = qx.repartition(n_tasks, *keys)
+    dx = dx.repartition(n_tasks, *keys)
     scorer = _block_scorer(query_key, item_key, list(carry), sorted(set(ks)), metric, out_schema)
-    local = qb.groupBy("qb", "db").cogroup(db.groupBy("qb", "db")).applyInPandas(scorer, out_schema)
+    local = qx.groupBy(*keys).cogroup(dx.groupBy(*keys)).applyInPandas(scorer, out_schema)
+    # The same query may meet the same item in several groups only if the
+    # item is in several groups; keep one copy per item before ranking.
     w = Window.partitionBy(query_key, "k").orderBy(F.desc("score_key"), F.asc(item_key))
-    ranked = local.withColumn("rank", F.row_number().over(w))
-    return ranked.where(F.col("rank") <= F.col("n")).select(
-        query_key, "k", F.col("rank").cast("int").alias("rank"), item_key, "score", *carry
-    )
+    ranked = local.dropDuplicates([query_key, "k", item_key]) if group else local
+    ranked = ranked.withColumn("rank", F.row_number().over(w))
+    return ranked.where(F.col("rank") <= F.col("n")).select(*result_cols)

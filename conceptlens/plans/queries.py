@@ -11,11 +11,12 @@ search jobs also read ``search_requests``.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conceptlens.functions import text as textf
-from conceptlens.operators import classify, cleaning, latent, search, weighting
+from conceptlens.operators import approximate, classify, cleaning, latent, search, weighting
 from conceptlens.plans import corpus, output
 from conceptlens.plans.corpus import OTHER, TOPIC
 from conceptlens.plans.model import DEFAULT_K, LsaModel
@@ -204,6 +205,15 @@ def build_lsa_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def approx_truncated_svd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leading singular values by randomized subspace iteration (a few passes over A)."""
+    m = corpus.fitted_model(spark, data_dir)
+    term_ids = np.array([r["term_id"] for r in m.vocabulary.select("term_id").orderBy("term_id").collect()])
+    sigma = approximate.randomized_singular_values(m.weights, term_ids, m.n_docs, DEFAULT_K)
+    rows = [(i, float(s)) for i, s in enumerate(sigma)]
+    return spark.createDataFrame(rows, "concept int, sigma double")
+
+
 def top_terms_per_concept(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.top_terms_per_concept(corpus.fitted_model(spark, data_dir), NEIGHBOURS)
 
@@ -255,6 +265,16 @@ def top_docs_for_query_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     return _doc_hits(search.top_docs_for_query(m, _term_requests(spark, data_dir), "request_id", metric="cosine"))
 
 
+def approx_top_docs_for_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Free-text search restricted to the best-matching document clusters."""
+    m = corpus.fitted_model(spark, data_dir)
+    reqs = _term_requests(spark, data_dir)
+    qv = search.fold_in(search.query_vectors(reqs, m.vocabulary, "request_id"), m, "request_id")
+    queries = qv.join(reqs.select("request_id", "n"), "request_id")
+    hits = approximate.clustered_top_docs(queries, m.doc_vectors, query_key="request_id")
+    return hits.select("request_id", "rank", "doc_id", "score")
+
+
 def _single_term_requests(spark, data_dir):
     return _requests(spark, data_dir, "term").where(F.col("text").isNotNull()).select(
         "request_id", "n", textf.search_term("text").alias("term")
