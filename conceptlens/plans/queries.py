@@ -478,3 +478,17 @@ def score_comment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = cleaning.clean_text(raw, stop, roots=roots, lemma_forms=lemmas)
     out = score_lines(m, cleaned)
     return output.write_and_reload(out, output.job_dir(spark, "scored_comment_lines", data_dir))
+
+
+def thread_topic_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per discussion thread: distinct comments, how many the cleaned-line model
+    classifies as the topic class, and that share.
+
+    A hot thread is only a hot grouping key: the counts are partial aggregates
+    combined map-side, so no task holds a thread's rows.
+    """
+    scored = score_comment_lines(spark, data_dir)
+    return scored.groupBy("thread_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col("predicted_label") == F.lit(TOPIC)).alias("n_sara"),
+    ).withColumn("sara_share", F.col("n_sara") / F.col("n_lines"))
