@@ -92,6 +92,28 @@ def cleaned_raw(spark: SparkSession, data_dir: str, keys=("doc_id", "label", "sp
     )
 
 
+_CLEANED: dict[tuple, DataFrame] = {}
+
+
+def cleaned_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All raw comments cleaned by the full job, stored once per session and input.
+
+    Columns: doc_id (= line_id), label, split, line_no, thread_id, terms. Every
+    raw-comment job of a session reads this copy instead of cleaning again.
+    """
+    names = ("comment_lines", "stop_words", "root_words", "lemma_forms")
+    key = (_session_key(spark), os.path.abspath(data_dir), _stamp(data_dir, names))
+    hit = _CLEANED.get(key)
+    if hit is None:
+        stop, roots, lemma_forms = resources(spark, data_dir)
+        raw = tables.comment_lines(spark, data_dir).select(
+            F.col("line_id").alias("doc_id"), "label", "split", "line_no", "thread_id", "text"
+        )
+        hit = cut_lineage(cleaning.clean_text(raw, stop, roots=roots, lemma_forms=lemma_forms))
+        _CLEANED[key] = hit
+    return hit
+
+
 def fitted_raw_model(spark: SparkSession, data_dir: str, k: int = DEFAULT_K,
                      vocab_size: int = weighting.DEFAULT_VOCAB_SIZE) -> tuple[LsaModel, DataFrame]:
     """Model fitted on cleaned raw training comments, and the cleaned corpus (memoised)."""
@@ -99,12 +121,11 @@ def fitted_raw_model(spark: SparkSession, data_dir: str, k: int = DEFAULT_K,
     key = ("comment_lines", _session_key(spark), os.path.abspath(data_dir), _stamp(data_dir, names), k, vocab_size)
     hit = _RAW_MODELS.get(key)
     if hit is None:
-        cleaned = cut_lineage(cleaned_raw(spark, data_dir))
+        cleaned = cleaned_comments(spark, data_dir).select("doc_id", "label", "split", "terms")
         train = weighting.drop_short_docs(
             cleaned.where(F.col("split") == F.lit("train")).select("doc_id", "label", "terms")
         )
         model = LsaModel.fit(train, k=k, vocab_size=vocab_size)
-        model._cached.append(cleaned)
         hit = (model, cleaned)
         _RAW_MODELS[key] = hit
     return hit

@@ -96,7 +96,7 @@ def filter_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return corpus.cleaned_raw(spark, data_dir).select("doc_id", "label", "split", "terms")
+    return corpus.cleaned_comments(spark, data_dir).select("doc_id", "label", "split", "terms")
 
 
 def clean_corpus_stem_only(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def clean_corpus_lemma_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_comment_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every raw line and write one cleaned line file per label and split."""
-    cleaned = corpus.cleaned_raw(spark, data_dir, keys=("doc_id", "label", "split", "line_no"))
+    cleaned = corpus.cleaned_comments(spark, data_dir)
     out = cleaned.select(
         F.col("doc_id").alias("line_id"), "label", "split", "line_no", F.array_join("terms", " ").alias("text")
     )
@@ -473,9 +473,7 @@ def score_lines(model: LsaModel, cleaned: DataFrame) -> DataFrame:
 def score_comment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw comment of any split, cleaned and classified with the cleaned-line model."""
     m = corpus.fitted_model(spark, data_dir)
-    stop, roots, lemmas = corpus.resources(spark, data_dir)
-    raw = tables.comment_lines(spark, data_dir).select("line_id", "thread_id", "text")
-    cleaned = cleaning.clean_text(raw, stop, roots=roots, lemma_forms=lemmas)
+    cleaned = corpus.cleaned_comments(spark, data_dir).select(F.col("doc_id").alias("line_id"), "thread_id", "terms")
     out = score_lines(m, cleaned)
     return output.write_and_reload(out, output.job_dir(spark, "scored_comment_lines", data_dir))
 
