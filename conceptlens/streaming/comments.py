@@ -17,6 +17,7 @@ so a stopped stream resumes where it stopped.
 
 from __future__ import annotations
 
+import os
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +30,28 @@ from conceptlens.plans.model import LsaModel
 from conceptlens.sources import tables
 
 
-def comment_stream(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming frame over the raw comment files of ``data_dir``."""
-    reader = spark.readStream.schema(tables.COMMENT_LINES).option("pathGlobFilter", "comment_lines.parquet")
+def comment_stream(
+    spark: SparkSession, source: str, file_glob: str | None = None, files_per_trigger: int | None = None
+) -> DataFrame:
+    """A streaming frame over the raw comment files arriving in folder ``source``.
+
+    ``file_glob`` restricts the files read (for a folder that holds other
+    tables too); ``files_per_trigger`` bounds each micro-batch.
+    """
+    reader = spark.readStream.schema(tables.COMMENT_LINES)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(source)
+
+
+def _table_source(data_dir: str) -> tuple[str, str | None]:
+    """Folder and file filter for the comment table of ``data_dir`` (a file or a folder)."""
+    path = tables.table_path(data_dir, "comment_lines")
+    if "://" not in path and os.path.isfile(path):
+        return data_dir, os.path.basename(path)
+    return path, None
 
 
 def _existing_ids(spark: SparkSession, path: str) -> DataFrame | None:
@@ -80,8 +97,8 @@ def _paths(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:
     return base + "/table", base + "/_progress"
 
 
-def cleaner(spark: SparkSession, data_dir: str) -> Callable[[DataFrame], DataFrame]:
-    stop, roots, lemmas = corpus.resources(spark, data_dir)
+def cleaner(stop: DataFrame, roots: DataFrame, lemmas: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Batch transform: raw lines to cleaned lines (terms joined by one blank)."""
 
     def clean(lines: DataFrame) -> DataFrame:
         docs = lines.select("line_id", "label", "split", "line_no", "text")
@@ -91,11 +108,10 @@ def cleaner(spark: SparkSession, data_dir: str) -> Callable[[DataFrame], DataFra
     return clean
 
 
-def scorer(spark: SparkSession, data_dir: str, model: LsaModel) -> Callable[[DataFrame], DataFrame]:
+def scorer(model: LsaModel, stop: DataFrame, roots: DataFrame, lemmas: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Batch transform: raw lines to predictions of a fixed, already fitted model."""
     from conceptlens.plans.queries import score_lines
 
-    stop, roots, lemmas = corpus.resources(spark, data_dir)
-
     def score(lines: DataFrame) -> DataFrame:
         cleaned = cleaning.clean_text(lines.select("line_id", "thread_id", "text"), stop, roots=roots, lemma_forms=lemmas)
         return score_lines(model, cleaned)
@@ -106,7 +122,8 @@ def scorer(spark: SparkSession, data_dir: str, model: LsaModel) -> Callable[[Dat
 def clean_comment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a cleaned-lines table up to date from the raw comment stream."""
     table, progress = _paths(spark, "clean_comment_stream", data_dir)
-    run_until_caught_up(comment_stream(spark, data_dir), insert_new_lines(table, cleaner(spark, data_dir)), progress)
+    stream = comment_stream(spark, *_table_source(data_dir))
+    run_until_caught_up(stream, insert_new_lines(table, cleaner(*corpus.resources(spark, data_dir))), progress)
     return spark.read.parquet(table).select("line_id", "label", "split", "line_no", "text")
 
 
@@ -114,5 +131,6 @@ def score_comment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify arriving raw comments with the model fitted on the cleaned lines."""
     model = corpus.fitted_model(spark, data_dir)
     table, progress = _paths(spark, "score_comment_stream", data_dir)
-    run_until_caught_up(comment_stream(spark, data_dir), insert_new_lines(table, scorer(spark, data_dir, model)), progress)
+    stream = comment_stream(spark, *_table_source(data_dir))
+    run_until_caught_up(stream, insert_new_lines(table, scorer(model, *corpus.resources(spark, data_dir))), progress)
     return spark.read.parquet(table).select("line_id", "thread_id", "prediction_score", "predicted_label")
