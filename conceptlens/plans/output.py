@@ -28,13 +28,22 @@ def output_root(spark: SparkSession) -> str | None:
     return None
 
 
-def job_dir(spark: SparkSession, job: str, data_dir: str) -> str | None:
-    """A folder for one job's outputs, distinct per input folder."""
+def job_dir(spark: SparkSession, job: str, data_dir: str, per_run: bool = False) -> str | None:
+    """A folder for one job's outputs, distinct per input folder.
+
+    With ``per_run`` the folder is also distinct per Spark application, so a
+    run only ever replaces output it wrote itself; without it the folder is
+    shared by runs (line files meant to be replaced, stream tables and their
+    progress, which must survive restarts).
+    """
     root = output_root(spark)
     if root is None:
         return None
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{root.rstrip('/')}/{job}/{tag}"
+    path = f"{root.rstrip('/')}/{job}/{tag}"
+    if per_run:
+        path += "/" + spark.sparkContext.applicationId
+    return path
 
 
 def write_and_reload(df: DataFrame, path: str | None, partition_by: tuple[str, ...] = ()) -> DataFrame:

@@ -191,7 +191,7 @@ def normalize_doc_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_lsa_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the model and store its tables; returns one row per concept."""
     m = corpus.fitted_model(spark, data_dir)
-    path = output.job_dir(spark, "lsa_model", data_dir)
+    path = output.job_dir(spark, "lsa_model", data_dir, per_run=True)
     if path is not None:
         output.write_and_reload(m.vocabulary, path + "/vocabulary")
         output.write_and_reload(m.sigma_frame(), path + "/singular_values")
@@ -313,7 +313,7 @@ def answer_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     for kind, hits in parts:
         h = hits.select("request_id", F.lit(kind).alias("kind"), "rank", "doc_id", "label", "score")
         out = h if out is None else out.unionByName(h)
-    path = output.job_dir(spark, "search_answers", data_dir)
+    path = output.job_dir(spark, "search_answers", data_dir, per_run=True)
     return output.write_and_reload(out, path)
 
 
@@ -434,7 +434,7 @@ def train_classify_tune(spark: SparkSession, data_dir: str) -> DataFrame:
     preds = _grid_predictions(m, corpus.test_lines(spark, data_dir)).select(
         "line_id", "k", "threshold", "label", "prediction_score", "predicted_label"
     )
-    path = output.job_dir(spark, "train_classify_tune", data_dir)
+    path = output.job_dir(spark, "train_classify_tune", data_dir, per_run=True)
     preds = output.write_and_reload(preds, None if path is None else path + "/predictions")
     grid = _ranked_grid(preds)
     return output.write_and_reload(grid, None if path is None else path + "/grid")
@@ -451,13 +451,13 @@ def classify_raw_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     test = _raw_test_queries(spark, data_dir)
     s = scores_by_k(m, test, "line_id", [DEFAULT_K])
     p = classify.predict(s, THRESHOLD, TOPIC, OTHER).select("line_id", "label", "prediction_score", "predicted_label")
-    return output.write_and_reload(p, output.job_dir(spark, "raw_predictions", data_dir))
+    return output.write_and_reload(p, output.job_dir(spark, "raw_predictions", data_dir, per_run=True))
 
 
 def tune_raw_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     m, _ = corpus.fitted_raw_model(spark, data_dir)
     grid = _ranked_grid(_grid_predictions(m, _raw_test_queries(spark, data_dir)))
-    return output.write_and_reload(grid, output.job_dir(spark, "raw_tuning", data_dir))
+    return output.write_and_reload(grid, output.job_dir(spark, "raw_tuning", data_dir, per_run=True))
 
 
 def score_lines(model: LsaModel, cleaned: DataFrame) -> DataFrame:
@@ -475,7 +475,7 @@ def score_comment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     m = corpus.fitted_model(spark, data_dir)
     cleaned = corpus.cleaned_comments(spark, data_dir).select(F.col("doc_id").alias("line_id"), "thread_id", "terms")
     out = score_lines(m, cleaned)
-    return output.write_and_reload(out, output.job_dir(spark, "scored_comment_lines", data_dir))
+    return output.write_and_reload(out, output.job_dir(spark, "scored_comment_lines", data_dir, per_run=True))
 
 
 def thread_topic_share(spark: SparkSession, data_dir: str) -> DataFrame:
