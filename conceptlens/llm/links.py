@@ -46,7 +46,7 @@ def similar_pairs(pairs: DataFrame, texts: Callable[[DataFrame], DataFrame], shi
                 yield batch.slice(row, n).select(["a", "b"]).filter(pa.array(alike))
 
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    found = texts(bounded_broadcast(ids, 500_000)).select("id", "text")
+    found = stored(texts(bounded_broadcast(ids, 500_000)).select("id", "text"))
     left, right = found.toDF("a", "text_a"), found.toDF("b", "text_b")
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
