@@ -6,6 +6,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -62,13 +63,19 @@ class WordEncoder:
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         parts = [self.words.findall(text or "") for text in texts]
         new = list({w for words in parts for w in words if w not in self.known})
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
-            new = list({w for words in parts for w in words})
+        full = len(self.known) > REMEMBERED
         self.known.update(self.learn(new))
         ids = self.known.__getitem__
-        for words in parts:
-            yield b"".join(map(ids, words))
+        yield from [b"".join(map(ids, words)) for words in parts]
+        if full:
+            for word in new:
+                del self.known[word]
+
+
+@lru_cache(maxsize=1)
+def encoder_for(path: str) -> WordEncoder:
+    """One encoder per Python worker, which keeps what it remembers from task to task."""
+    return WordEncoder(path)
 
 
 def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
@@ -79,7 +86,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPA
     fields = [field.split()[0] for field in PIECES.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_path)
+        encoder = encoder_for(tokenizer_path)
         end = np.array([END_OF_TEXT], "<u4").tobytes()
         for batch in batches:
             for row in range(0, batch.num_rows, 200):
