@@ -75,9 +75,9 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np
         row = stop
 
 
-def words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Begin and end of every word, and the index of its text."""
-    solid = ~BLANK[data]
+def words(data: np.ndarray, starts: np.ndarray, blank: np.ndarray = BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Begin and end of every word, and the index of its text; `blank` marks the bytes between words."""
+    solid = ~blank[data]
     fresh = np.zeros(len(data) + 1, bool)
     fresh[starts] = True
     begin, end = solid.copy(), solid.copy()
