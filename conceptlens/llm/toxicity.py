@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conceptlens.llm import arrays
@@ -18,9 +18,11 @@ BREAKS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 #: Besides each word, its first bytes are tokens, so that inflected forms count together.
 STEMS = (4, 5, 6)
 #: Weight of the Dirichlet prior, in documents; it is spread as the tokens are in all documents.
-PRIOR = 20.0
-#: Log-odds must exceed zero by so many standard deviations.
-SURE = 3.0
+PRIOR = 2.0
+#: Log-odds count as far as they surely exceed a margin, so that a language or topic with slightly
+#: more toxic texts doesn't add up: so many standard deviations, and the margin.
+SURE = 2.0
+MARGIN = 1.0
 #: Tokens that the model keeps, those with the highest sure log-odds.
 VOCABULARY = 100_000
 #: What each token without a weight takes off a segment's score.
@@ -61,9 +63,11 @@ def token_counts(labelled: DataFrame) -> DataFrame:
 def log_odds(counts: DataFrame, n_toxic: int, n_clean: int) -> tuple[np.ndarray, np.ndarray]:
     """Tokens that surely speak for the label, sorted, and their log-odds less the doubt."""
     share = (F.col("toxic") + F.col("clean")) / (n_toxic + n_clean)
-    odds = lambda n, total: F.log((n + PRIOR * share) / (total + PRIOR - n - PRIOR * share))
-    doubt = F.sqrt(1 / (F.col("toxic") + PRIOR * share) + 1 / (F.col("clean") + PRIOR * share))
-    weight = odds(F.col("toxic"), n_toxic) - odds(F.col("clean"), n_clean) - SURE * doubt
+    # Half a document more keeps tokens that one side never saw from looking certain.
+    seen = {side: F.col(side) + PRIOR * share + 0.5 for side in ("toxic", "clean")}
+    odds = lambda side, total: F.log(seen[side] / (total + PRIOR + 1 - seen[side]))
+    doubt = F.sqrt(1 / seen["toxic"] + 1 / seen["clean"])
+    weight = odds("toxic", n_toxic) - odds("clean", n_clean) - SURE * doubt - MARGIN
     best = counts.where("toxic > 1").select("token", weight.alias("weight")).where("weight > 0")
     rows = best.orderBy(F.desc("weight"), "token").limit(VOCABULARY).toArrow()
     names, weights = rows["token"].to_numpy().view(np.uint64), rows["weight"].to_numpy()
@@ -95,63 +99,69 @@ def segments(places: np.ndarray, weights: np.ndarray) -> list[tuple[int, int, fl
     return [(first, last, high - low) for first, last, low, high in found]
 
 
-def decay(weights: np.ndarray, share: np.ndarray) -> float:
-    """The rate at which high segment scores get rarer in clean text: sum of p * exp(rate * score) = 1."""
-    low, high = 0.0, 20.0
-    for _ in range(60):
-        rate = (low + high) / 2
-        grown = (1 - share.sum()) * np.exp(-rate * DRIFT) + (share * np.exp(np.minimum(rate * weights, 500))).sum()
-        low, high = (rate, high) if grown < 1 else (low, rate)
-    return max(low, 0.01)
-
-
-def passage_scores(texts: DataFrame, names: np.ndarray, weights: np.ndarray, rate: float) -> DataFrame:
-    """Add `surprise`, and `passages` with first word, last word and score, to doc_id and text's other columns.
-
-    A segment of score s turns up by chance in n clean words about n * exp(-rate * s) times; the
-    surprise of a text adds up what its significant segments lie above that.
-    """
+def passages(texts: DataFrame, names: np.ndarray, weights: np.ndarray) -> DataFrame:
+    """Replace `text` by its number of words and its segments, with first word, last word and score."""
     carried = [c for c in texts.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            surprise = np.zeros(batch.num_rows)
-            passages: list[list[dict]] = [[] for _ in range(batch.num_rows)]
+            found: list[list[dict]] = [[] for _ in range(batch.num_rows)]
+            sizes = np.zeros(batch.num_rows, np.int64)
             for row, data, starts in arrays.slices(batch.column(0)):
-                found, owner = tokens(data, starts)
-                at = np.minimum(np.searchsorted(names, found), max(len(names) - 1, 0))
-                known = np.where(names[at] == found, weights[at], 0).max(1) if len(names) else np.zeros(len(found))
+                seen, owner = tokens(data, starts)
+                at = np.minimum(np.searchsorted(names, seen), max(len(names) - 1, 0))
+                known = np.where(names[at] == seen, weights[at], 0).max(1) if len(names) else np.zeros(len(seen))
                 first = np.searchsorted(owner, np.arange(len(starts)))
+                sizes[row : row + len(starts) - 1] = np.diff(first)
                 hits = np.flatnonzero(known > 0)
                 edges = np.searchsorted(hits, first)
                 for i in np.flatnonzero(np.diff(edges)):
                     mine = hits[edges[i] : edges[i + 1]]
-                    doubt = np.log(first[i + 1] - first[i])
-                    for a, b, score in segments(mine - first[i], known[mine]):
-                        if rate * score > doubt:
-                            surprise[row + i] += rate * score - doubt
-                            passages[row + i].append({"first": a, "last": b, "score": score})
+                    found[row + i] = [
+                        {"first": a, "last": b, "score": score} for a, b, score in segments(mine - first[i], known[mine])
+                    ]
             kind = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64()), ("score", pa.float64())]))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[1:], pa.array(surprise), pa.array(passages, kind)], [*carried, "surprise", "passages"]
-            )
+            columns = [*batch.columns[1:], pa.array(sizes), pa.array(found, kind)]
+            yield pa.RecordBatch.from_arrays(columns, [*carried, "n_words", "passages"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.select(*carried).schema)
-    added = "surprise double, passages array<struct<first: bigint, last: bigint, score: double>>"
+    added = "n_words long, passages array<struct<first: bigint, last: bigint, score: double>>"
     return texts.select("text", *carried).mapInArrow(run, f"{schema}, {added}")
 
 
+def chance_of_scores(clean: DataFrame) -> tuple[float, float]:
+    """How often segments turn up in clean text, per word, and the rate at which higher ones get rarer.
+
+    The best of many chance segments follows an extreme-value distribution with these parameters:
+    n words hold a segment of score s or more about n * often * exp(-rate * s) times.
+    """
+    total = F.aggregate("passages", F.lit(0.0), lambda t, p: t + p["score"])
+    words, count, score = clean.agg(F.sum("n_words"), F.sum(F.size("passages")), F.sum(total)).first()
+    count, score = (count or 0) + 1, (score or 0) + 1
+    return count / max(words or 0, count), count / score
+
+
+def with_surprise(found: DataFrame, often: float, rate: float) -> DataFrame:
+    """Keep the passages that chance doesn't explain, and add up by how much: `surprise`."""
+    above = lambda p: rate * p["score"] - F.log(F.col("n_words") * often)
+    kept = found.withColumn("passages", F.filter("passages", lambda p: above(p) > 0))
+    return kept.withColumn("surprise", F.aggregate("passages", F.lit(0.0), lambda t, p: t + above(p)))
+
+
+def surprise_bin() -> Column:
+    return F.least(F.floor(4 * F.col("surprise")), F.lit(BINS - 1)).cast("int")
+
+
 def calibration(scored: DataFrame) -> np.ndarray:
     """Probability of the label by bin of surprise, never falling, from all scored rows."""
-    place = F.least(F.floor(4 * F.col("surprise")), F.lit(BINS - 1)).cast("int")
     counts = np.zeros((BINS, 2))
-    for bin_, toxic, n in scored.groupBy(place.alias("bin")).agg(F.sum("toxic"), F.count("*")).collect():
+    for bin_, toxic, n in scored.groupBy(surprise_bin().alias("bin")).agg(F.sum("toxic"), F.count("*")).collect():
         counts[bin_] = toxic, n
-    # Neighbouring bins are joined until their shares rise; every bin starts from half a document.
+    # Neighbouring bins are joined until their shares rise; an empty bin counts for next to nothing.
     blocks: list[list[float]] = []
     overall = counts[:, 0].sum() / max(counts[:, 1].sum(), 1)
     for toxic, n in counts:
-        blocks.append([toxic + 0.5 * overall, n + 0.5, 1])
+        blocks.append([toxic + 0.02 * overall, n + 0.02, 1])
         while len(blocks) > 1 and blocks[-2][0] * blocks[-1][1] >= blocks[-1][0] * blocks[-2][1]:
             last = blocks.pop()
             blocks[-1] = [a + b for a, b in zip(blocks[-1], last)]
@@ -177,14 +187,14 @@ def toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     n_toxic, n_clean = totals.get(1, 0), totals.get(0, 0)
     counts = stored(token_counts(learned))
     names, weights = log_odds(counts, max(n_toxic, 1), max(n_clean, 1))
-    # A weighted token is in so many of the clean documents; as a share of words this is on the safe side.
-    rate = decay(weights, np.full(len(weights), 1e-3 / max(len(weights), 1)))
-
-    chance = calibration(passage_scores(labelled.where(part("doc_id") == 3), names, weights, rate))
-    place = F.least(F.floor(4 * F.col("surprise")), F.lit(BINS - 1)).cast("int")
-    score = F.element_at(F.array(*(F.lit(float(x)) for x in chance)), place + 1)
-    scored = passage_scores(texts, names, weights, rate).select("doc_id", (part("doc_id") == 2).alias("held_out"), score.alias("score"), "passages")
-    return scored.select("doc_id", "held_out", "score", (F.col("score") >= PREDICTED).cast("int").alias("predicted"), "passages")
+
+    tried = stored(passages(labelled.where(part("doc_id") == 3), names, weights))
+    often, rate = chance_of_scores(tried.where("toxic = 0"))
+    chance = calibration(with_surprise(tried, often, rate))
+    score = F.element_at(F.array(*(F.lit(float(x)) for x in chance)), surprise_bin() + 1)
+    scored = with_surprise(passages(texts, names, weights), often, rate).withColumn("score", score)
+    held_out, predicted = part("doc_id") == 2, (F.col("score") >= PREDICTED).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "passages")
 
 
 def corpus_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
