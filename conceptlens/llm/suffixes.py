@@ -70,3 +70,66 @@ def repeat_lengths(letters: np.ndarray) -> np.ndarray:
     found = np.zeros(len(letters), np.int64)
     found[order] = np.maximum(prefix, np.append(prefix[1:], 0))
     return found
+
+
+def dense(keys: np.ndarray) -> tuple[np.ndarray, int]:
+    """Numbers from 1 in the order of the keys, and how many there are."""
+    values, numbers = np.unique(keys, return_inverse=True)
+    return numbers + 1, len(values)
+
+
+def difference_cover_order(letters: np.ndarray) -> np.ndarray:
+    """The suffix array of positive integers, by the difference cover {1, 2} modulo 3.
+
+    Sorts the triples that begin at places 1 and 2 modulo 3, orders these suffixes by recursion on
+    the triples' names unless the names differ already, and merges in the suffixes between them.
+    """
+    n = len(letters)
+    if n < 3:
+        return np.array(sorted(range(n), key=lambda i: letters[i:].tolist()), np.int64)
+    t, size = dense(letters)
+    t = np.concatenate((t, np.zeros(4, np.int64)))
+    pair = t[:-1] * (size + 1) + t[1:]
+    if (size + 1) ** 2 * (n + 4) >= 2**63:
+        pair = dense(pair)[0]
+    # A last, empty suffix keeps the two halves of the recursion's sequence apart.
+    first, second = np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)
+    sample = np.concatenate((first, second))
+    names, different = dense(pair[sample] * (size + 1) + t[sample + 2])
+    if different < len(sample):
+        order = difference_cover_order(names)
+    else:
+        order = np.argsort(names)
+    rank = np.zeros(n + 4, np.int64)
+    rank[sample[order]] = np.arange(1, len(sample) + 1)
+    sample = sample[order]
+    sample = sample[sample < n]
+
+    rest = np.arange(0, n, 3)
+    by_one = lambda i: t[i] * (n + 4) + rank[i + 1]
+    by_two = lambda i: pair[i] * (n + 4) + rank[i + 2]
+    rest = rest[np.argsort(by_one(rest))]
+    ahead = np.searchsorted(by_one(sample[sample % 3 == 1]), by_one(rest))
+    ahead += np.searchsorted(by_two(sample[sample % 3 == 2]), by_two(rest))
+    place = np.arange(len(rest)) + ahead
+    merged = np.zeros(n, np.int64)
+    merged[place] = rest
+    free = np.ones(n, bool)
+    free[place] = False
+    merged[free] = sample
+    return merged
+
+
+def equal_prefixes(text: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
+    """Whether `length` (at least 8) bytes from each place in order equal those from the place before it."""
+    same = np.zeros(len(order), bool)
+    if len(order) < 2:
+        return same
+    packed = np.zeros(len(text), np.uint64)
+    for k in range(8):
+        packed[: len(text) - k] |= text[k:].astype(np.uint64) << np.uint64(8 * k)
+    left = np.arange(1, len(order))
+    for at in [*range(0, length - 8, 8), length - 8]:
+        left = left[packed[order[left] + at] == packed[order[left - 1] + at]]
+    same[left] = True
+    return same

@@ -2,14 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXT_ROWS = 1000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def map_texts(texts: DataFrame, run: Callable, schema: str) -> DataFrame:
+    """mapInArrow over rows that may hold long texts.
+
+    Sets the session's Arrow batches to at most TEXT_ROWS rows, as Spark has no such setting for a
+    single step and its default of 10,000 rows can be a gigabyte of text.
+    """
+    conf = texts.sparkSession.conf
+    if int(conf.get(BATCH_ROWS)) > TEXT_ROWS or int(conf.get(BATCH_ROWS)) <= 0:
+        conf.set(BATCH_ROWS, TEXT_ROWS)
+    return texts.mapInArrow(run, schema)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write an intermediate result to the shared checkpoint folder and go on from there.
 
