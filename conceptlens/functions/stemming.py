@@ -73,12 +73,12 @@ def suffix_bases(word: Column, rules: AffixRules) -> list[Column]:
 
 
 def _longest_prefix(x: Column, rules: AffixRules) -> Column:
-    """The longest listed prefix of ``x`` that leaves enough letters, else null."""
+    """The longest listed prefix of ``x``, or null if it leaves too few letters or there is none."""
     ordered = sorted(rules.prefixes, key=len, reverse=True)
     expr = None
     for p in ordered:
-        cond = x.startswith(p) & ((F.length(x) - F.lit(len(p))) >= F.lit(rules.min_rest))
-        expr = F.when(cond, F.lit(p)) if expr is None else expr.when(cond, F.lit(p))
+        enough = F.when(F.length(x) - F.lit(len(p)) >= F.lit(rules.min_rest), F.lit(p))
+        expr = F.when(x.startswith(p), enough) if expr is None else expr.when(x.startswith(p), enough)
     return expr
 
 

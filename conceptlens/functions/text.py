@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 # A token: letters or digits, optionally joined by single hyphens or apostrophes.
 # Everything else (blanks, punctuation, symbols, emoji, combining marks,
-# zero-width characters) separates tokens.
-TOKEN_PATTERN = r"[\p{L}\p{N}]+(?:[-'][\p{L}\p{N}]+)*"
+# zero-width characters) separates tokens. The quantifiers never give back what they
+# matched, so a long chain of hyphens doesn't use up the stack.
+TOKEN_PATTERN = r"[\p{L}\p{N}]++(?:[-'][\p{L}\p{N}]++)*+"
 NON_LETTER_PATTERN = r"[^\p{L}]"
 ALL_LETTERS_PATTERN = r"^\p{L}+$"
 # Terms must be longer than this many code points to be kept.

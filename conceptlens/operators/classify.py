@@ -91,9 +91,11 @@ def settings_predictions(scores_by_k: DataFrame, thresholds=DEFAULT_THRESHOLDS,
     return predict(exploded, "threshold", topic=topic, unscorable_positive=unscorable_positive)
 
 
-def grid_search(predictions: DataFrame, topic: str = "sara") -> DataFrame:
-    """Counts, precision and recall per (k, threshold)."""
-    counts = confusion_counts(predictions, ["k", "threshold"], topic)
+def grid_search(predictions: DataFrame, topic: str = "sara", ks=DEFAULT_KS, thresholds=DEFAULT_THRESHOLDS) -> DataFrame:
+    """Counts, precision and recall per (k, threshold), zeros and nulls for settings without lines."""
+    settings = [(int(k), float(t)) for k in ks for t in thresholds]
+    grid = predictions.sparkSession.createDataFrame(settings, "k int, threshold double")
+    counts = grid.join(confusion_counts(predictions, ["k", "threshold"], topic), ["k", "threshold"], "left").na.fill(0)
     return precision_recall(counts).select(
         F.col("k").cast("int"), "threshold", "tp", "fp", "fn", "tn", "precision", "recall"
     )

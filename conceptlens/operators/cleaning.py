@@ -146,3 +146,21 @@ def clean_text(
     exploded = _stop_flag(exploded, stop_set)
     keep = is_plain_word(F.col("tok")) & ~F.col("is_stop")
     return _regroup(exploded, keys, keep, F.lower("tok"))
+
+
+def lemmatize_tagged(lines: DataFrame, lemmas: DataFrame) -> DataFrame:
+    """Replace ``tokens`` (word, tag) by ``terms``: each word's lemma under its tag, in order.
+
+    ``lemmas`` holds form, tag and lemma. Forms are compared in lower case; of several lemmas the
+    first by alphabet is taken. Words without an entry, or without a tag, stay as they are.
+    """
+    table = lemmas.groupBy(F.lower("form").alias("form"), "tag").agg(F.min("lemma").alias("lemma"))
+    tokens = lines.select("line_id", F.posexplode("tokens").alias("place", "token")).select(
+        "line_id", "place", "token.word", "token.tag", F.lower("token.word").alias("form")
+    )
+    found = tokens.join(bounded_broadcast(table), ["form", "tag"], "left")
+    placed = F.struct("place", F.coalesce("lemma", "word").alias("term"))
+    terms = found.groupBy("line_id").agg(F.transform(F.sort_array(F.collect_list(placed)), lambda t: t["term"]).alias("terms"))
+    return lines.drop("tokens").join(terms, "line_id", "left").withColumn(
+        "terms", F.coalesce("terms", F.array().cast("array<string>"))
+    )

@@ -17,7 +17,7 @@ through the driver.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -33,25 +33,20 @@ DEFAULT_K = 18
 SVD_NONZEROS_PER_PARTITION = 2_000_000
 
 
-@dataclass
 class LsaModel:
-    vocabulary: DataFrame  # term_id, term, total_count, doc_freq, idf
-    sigma: list[float]
-    term_vectors: DataFrame  # term_id, term, vec (signed V)
-    doc_vectors: DataFrame  # doc_id, label, vec (U S)
-    n_docs: int
-    n_terms: int
-    documents: DataFrame | None = None  # doc_id, label, terms
-    weights: DataFrame | None = None  # doc_id, term_id, tf, weight
-    _cached: list = field(default_factory=list, repr=False)
+    """A fitted model; the decomposition runs when one of its tables is first asked for.
 
-    @property
-    def k(self) -> int:
-        return len(self.sigma)
+    Attributes: ``vocabulary`` (term_id, term, total_count, doc_freq, idf), ``documents``
+    (doc_id, label, terms), ``weights`` (doc_id, term_id, tf, weight), ``n_docs``, ``n_terms``;
+    from the decomposition ``sigma``, ``term_vectors`` (term_id, term, vec: signed V) and
+    ``doc_vectors`` (doc_id, label, vec: U S).
+    """
 
-    def k_for(self, requested: int) -> int:
-        """The concept count actually available for a requested k."""
-        return max(0, min(requested, self.k))
+    def __init__(self, documents: DataFrame, n_docs: int, vocabulary: DataFrame, weights: DataFrame, k: int, cached: list) -> None:
+        self.documents, self.n_docs, self.vocabulary, self.weights = documents, n_docs, vocabulary, weights
+        self.n_terms = vocabulary.count()
+        self.requested_k = k
+        self._cached = cached
 
     @classmethod
     def fit(
@@ -60,52 +55,58 @@ class LsaModel:
         k: int = DEFAULT_K,
         vocab_size: int = weighting.DEFAULT_VOCAB_SIZE,
     ) -> "LsaModel":
-        spark: SparkSession = docs.sparkSession
-        cached = []
+        """Weight the terms of ``docs`` (doc_id, label, terms)."""
         documents = docs.select("doc_id", "label", "terms").repartition("doc_id").persist()
-        cached.append(documents)
         n_docs = documents.count()
-
         vocab = weighting.build_vocabulary(documents, vocab_size).persist()
-        cached.append(vocab)
         tf = weighting.term_counts(documents, vocab).persist()
-        cached.append(tf)
-        idf = weighting.inverse_doc_freq(tf, vocab, n_docs)
-        vocab_rows = idf.orderBy("term_id").collect()  # vocabulary-sized, bounded by the cap
-        n_terms = len(vocab_rows)
-        vocabulary = cut_lineage(idf)
-        cached.append(vocabulary)
+        vocabulary = cut_lineage(weighting.inverse_doc_freq(tf, vocab, n_docs))
         weights = weighting.tfidf(tf, vocabulary).persist()
-        cached.append(weights)
+        return cls(documents, n_docs, vocabulary, weights, k, [documents, vocab, tf, vocabulary, weights])
 
+    @cached_property
+    def _decomposition(self) -> tuple[list[float], DataFrame, DataFrame]:
+        spark: SparkSession = self.documents.sparkSession
+        vocab_rows = self.vocabulary.orderBy("term_id").collect()  # bounded by the vocabulary cap
         terms = [r["term"] for r in vocab_rows]
-        idf_values = [float(r["idf"]) for r in vocab_rows]
         term_ids = np.array([r["term_id"] for r in vocab_rows], dtype=np.int64)
-        if n_terms > 0 and n_docs > 0:
-            nonzeros = tf.count()
-            parts = max(1, math.ceil(nonzeros / SVD_NONZEROS_PER_PARTITION))
-            vectors = latent.tfidf_vectors(documents, terms, idf_values).coalesce(parts).persist()
-            cached.append(vectors)
-            sigma, v = latent.truncated_svd(vectors, k, n_docs, n_terms)
+        if self.n_terms > 0 and self.n_docs > 0:
+            parts = max(1, math.ceil(self.weights.count() / SVD_NONZEROS_PER_PARTITION))
+            idf_values = [float(r["idf"]) for r in vocab_rows]
+            vectors = latent.tfidf_vectors(self.documents, terms, idf_values).coalesce(parts).persist()
+            sigma, v = latent.truncated_svd(vectors, self.requested_k, self.n_docs, self.n_terms)
             vectors.unpersist()
         else:
-            sigma, v = np.zeros(0), np.zeros((n_terms, 0))
-        k_eff = int(sigma.size)
+            sigma, v = np.zeros(0), np.zeros((self.n_terms, 0))
         term_vectors = cut_lineage(latent.term_vector_frame(spark, term_ids, terms, v))
-        cached.append(term_vectors)
-        doc_vectors = cut_lineage(latent.doc_embeddings(documents, weights, term_vectors, k_eff))
-        cached.append(doc_vectors)
-        return cls(
-            vocabulary=vocabulary,
-            sigma=[float(s) for s in sigma],
-            term_vectors=term_vectors,
-            doc_vectors=doc_vectors,
-            n_docs=n_docs,
-            n_terms=n_terms,
-            documents=documents,
-            weights=weights,
-            _cached=cached,
-        )
+        doc_vectors = cut_lineage(latent.doc_embeddings(self.documents, self.weights, term_vectors, int(sigma.size)))
+        self._cached += [term_vectors, doc_vectors]
+        return [float(s) for s in sigma], term_vectors, doc_vectors
+
+    @property
+    def sigma(self) -> list[float]:
+        return self._decomposition[0]
+
+    @property
+    def term_vectors(self) -> DataFrame:
+        return self._decomposition[1]
+
+    @property
+    def doc_vectors(self) -> DataFrame:
+        return self._decomposition[2]
+
+    def decomposed(self) -> "LsaModel":
+        """The model with its decomposition done, for jobs that must not wait for it later."""
+        assert self._decomposition
+        return self
+
+    @property
+    def k(self) -> int:
+        return len(self.sigma)
+
+    def k_for(self, requested: int) -> int:
+        """The concept count actually available for a requested k."""
+        return max(0, min(requested, self.k))
 
     def release(self) -> None:
         for df in self._cached:

@@ -35,9 +35,11 @@ def read_labeled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_corpora(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bag union of the per-class training corpora of the raw comments."""
-    train = corpus.raw_lines(spark, data_dir).where(F.col("split") == F.lit("train"))
-    per_class = [train.where(F.col("label") == F.lit(c)).select("doc_id", "label", "text") for c in (TOPIC, OTHER)]
-    return lines.union_corpora(*per_class)
+    # Copies of a line are equal in every column, so the filter may come before they are dropped,
+    # and one pass over both classes is their bag union.
+    wanted = (F.col("split") == F.lit("train")) & F.col("label").isin(TOPIC, OTHER)
+    train = tables.comment_lines(spark, data_dir, wanted)
+    return lines.read_labeled_lines(train).select("doc_id", "label", "text")
 
 
 def read_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,14 +52,12 @@ def read_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_token_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned lines split and re-joined with one blank, written one output per
-    label and split; returns the rows as written (read back when written)."""
+    label and split; returns the rows as written."""
     joined = lines.token_lines_round_trip(tables.token_lines(spark, data_dir))
     path = output.job_dir(spark, "token_line_files", data_dir)
-    if path is None:
-        return joined
     lines.write_line_files(joined.select("label", "split", "text"), path + "/text")
     # The line files carry no ids; the keyed copy is stored beside them.
-    return output.write_and_reload(joined, path + "/keyed")
+    return output.write_and_reload(joined, output.call_dir(spark, "token_line_rows", data_dir))
 
 
 # ---------------------------------------------------------------- text
@@ -116,7 +116,7 @@ def clean_comment_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = output.job_dir(spark, "clean_comment_files", data_dir)
     if path is None:
         return out
-    stored = output.write_and_reload(out, path + "/keyed")
+    stored = output.write_and_reload(out, output.call_dir(spark, "clean_comment_rows", data_dir))
     lines.write_line_files(stored.select("label", "split", "text"), path + "/text")
     return stored
 
@@ -191,12 +191,11 @@ def normalize_doc_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_lsa_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the model and store its tables; returns one row per concept."""
     m = corpus.fitted_model(spark, data_dir)
-    path = output.job_dir(spark, "lsa_model", data_dir, per_run=True)
-    if path is not None:
-        output.write_and_reload(m.vocabulary, path + "/vocabulary")
-        output.write_and_reload(m.sigma_frame(), path + "/singular_values")
-        output.write_and_reload(m.term_concepts(), path + "/term_vectors")
-        output.write_and_reload(m.doc_vectors, path + "/doc_vectors")
+    path = output.call_dir(spark, "lsa_model", data_dir)
+    output.write_and_reload(m.vocabulary, path + "/vocabulary")
+    output.write_and_reload(m.sigma_frame(), path + "/singular_values")
+    output.write_and_reload(m.term_concepts(), path + "/term_vectors")
+    output.write_and_reload(m.doc_vectors, path + "/doc_vectors")
     return m.sigma_frame().select(
         "concept",
         "sigma",
@@ -313,7 +312,7 @@ def answer_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     for kind, hits in parts:
         h = hits.select("request_id", F.lit(kind).alias("kind"), "rank", "doc_id", "label", "score")
         out = h if out is None else out.unionByName(h)
-    path = output.job_dir(spark, "search_answers", data_dir, per_run=True)
+    path = output.call_dir(spark, "search_answers", data_dir)
     return output.write_and_reload(out, path)
 
 
@@ -404,7 +403,7 @@ def predictions_by_setting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     m = corpus.fitted_model(spark, data_dir)
-    return classify.grid_search(_grid_predictions(m, corpus.test_lines(spark, data_dir)), TOPIC)
+    return classify.grid_search(_grid_predictions(m, corpus.test_lines(spark, data_dir)), topic=TOPIC)
 
 
 def grid_search_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -434,10 +433,10 @@ def train_classify_tune(spark: SparkSession, data_dir: str) -> DataFrame:
     preds = _grid_predictions(m, corpus.test_lines(spark, data_dir)).select(
         "line_id", "k", "threshold", "label", "prediction_score", "predicted_label"
     )
-    path = output.job_dir(spark, "train_classify_tune", data_dir, per_run=True)
-    preds = output.write_and_reload(preds, None if path is None else path + "/predictions")
+    path = output.call_dir(spark, "train_classify_tune", data_dir)
+    preds = output.write_and_reload(preds, path + "/predictions")
     grid = _ranked_grid(preds)
-    return output.write_and_reload(grid, None if path is None else path + "/grid")
+    return output.write_and_reload(grid, path + "/grid")
 
 
 def _raw_test_queries(spark, data_dir) -> DataFrame:
@@ -451,13 +450,13 @@ def classify_raw_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     test = _raw_test_queries(spark, data_dir)
     s = scores_by_k(m, test, "line_id", [DEFAULT_K])
     p = classify.predict(s, THRESHOLD, TOPIC, OTHER).select("line_id", "label", "prediction_score", "predicted_label")
-    return output.write_and_reload(p, output.job_dir(spark, "raw_predictions", data_dir, per_run=True))
+    return output.write_and_reload(p, output.call_dir(spark, "raw_predictions", data_dir))
 
 
 def tune_raw_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     m, _ = corpus.fitted_raw_model(spark, data_dir)
     grid = _ranked_grid(_grid_predictions(m, _raw_test_queries(spark, data_dir)))
-    return output.write_and_reload(grid, output.job_dir(spark, "raw_tuning", data_dir, per_run=True))
+    return output.write_and_reload(grid, output.call_dir(spark, "raw_tuning", data_dir))
 
 
 def score_lines(model: LsaModel, cleaned: DataFrame) -> DataFrame:
@@ -470,12 +469,16 @@ def score_lines(model: LsaModel, cleaned: DataFrame) -> DataFrame:
     )
 
 
-def score_comment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw comment of any split, cleaned and classified with the cleaned-line model."""
+def _scored_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     m = corpus.fitted_model(spark, data_dir)
     cleaned = corpus.cleaned_comments(spark, data_dir).select(F.col("doc_id").alias("line_id"), "thread_id", "terms")
-    out = score_lines(m, cleaned)
-    return output.write_and_reload(out, output.job_dir(spark, "scored_comment_lines", data_dir, per_run=True))
+    return score_lines(m, cleaned)
+
+
+def score_comment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw comment of any split, cleaned and classified with the cleaned-line model."""
+    out = _scored_comments(spark, data_dir)
+    return output.write_and_reload(out, output.call_dir(spark, "scored_comment_lines", data_dir))
 
 
 def thread_topic_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -485,8 +488,27 @@ def thread_topic_share(spark: SparkSession, data_dir: str) -> DataFrame:
     A hot thread is only a hot grouping key: the counts are partial aggregates
     combined map-side, so no task holds a thread's rows.
     """
-    scored = score_comment_lines(spark, data_dir)
+    scored = _scored_comments(spark, data_dir)
     return scored.groupBy("thread_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(F.col("predicted_label") == F.lit(TOPIC)).alias("n_sara"),
     ).withColumn("sara_share", F.col("n_sara") / F.col("n_lines"))
+
+
+def author_topic_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author, the distinct comments posted, how many are classified as the topic class, and that share.
+
+    Comments of deleted accounts, which have no author, form one row.
+    """
+    authors = tables.comment_lines(spark, data_dir).select("line_id", "author")
+    scored = authors.join(_scored_comments(spark, data_dir).select("line_id", "predicted_label"), "line_id")
+    return scored.groupBy("author").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col("predicted_label") == F.lit(TOPIC)).alias("n_sara"),
+    ).withColumn("sara_share", F.col("n_sara") / F.col("n_lines"))
+
+
+def pos_lemmatize_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tagged comments with each token replaced by the lemma its form has under its part of speech."""
+    lemmas = tables.read_table(spark, data_dir, "tagged_lemmas")
+    return cleaning.lemmatize_tagged(tables.read_table(spark, data_dir, "tagged_lines"), lemmas)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,6 +62,8 @@ SCHEMAS = {
     "stop_words": STOP_WORDS,
     "root_words": ROOT_WORDS,
     "lemma_forms": LEMMA_FORMS,
+    "tagged_lines": "line_id bigint, label string, split string, tokens array<struct<word: string, tag: string>>",
+    "tagged_lemmas": "form string, tag string, lemma string",
 }
 
 
@@ -74,14 +76,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def comment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw comment lines, one row per ``line_id``.
+def comment_lines(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
+    """Raw comment lines, one row per ``line_id``, of those for which ``where`` holds.
 
     Re-delivered lines are identical in every column, so any copy may stand for
     the line. ``dropDuplicates`` aggregates map-side first, so a line delivered
     many times costs one row in the shuffle per input partition.
     """
-    return read_table(spark, data_dir, "comment_lines").dropDuplicates(["line_id"])
+    lines = read_table(spark, data_dir, "comment_lines")
+    return (lines if where is None else lines.where(where)).dropDuplicates(["line_id"])
 
 
 def token_lines(spark: SparkSession, data_dir: str) -> DataFrame:

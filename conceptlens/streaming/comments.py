@@ -30,8 +30,12 @@ from conceptlens.plans.model import LsaModel
 from conceptlens.sources import tables
 
 
+# Files that one micro-batch reads at most, so that a backlog comes in batches of bounded size.
+FILES_PER_TRIGGER = 64
+
+
 def comment_stream(
-    spark: SparkSession, source: str, file_glob: str | None = None, files_per_trigger: int | None = None
+    spark: SparkSession, source: str, file_glob: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER
 ) -> DataFrame:
     """A streaming frame over the raw comment files arriving in folder ``source``.
 
@@ -41,9 +45,7 @@ def comment_stream(
     reader = spark.readStream.schema(tables.COMMENT_LINES)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(source)
+    return reader.option("maxFilesPerTrigger", files_per_trigger).parquet(source)
 
 
 def _table_source(data_dir: str) -> tuple[str, str | None]:
@@ -89,11 +91,6 @@ def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> None:
 
 def _paths(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:
     base = output.job_dir(spark, job, data_dir)
-    if base is None:
-        raise ValueError(
-            "streaming jobs need a folder for progress and results: set spark.checkpoint.dir "
-            f"or {output.OUTPUT_CONF}"
-        )
     return base + "/table", base + "/_progress"
 
 
@@ -129,7 +126,7 @@ def clean_comment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_comment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify arriving raw comments with the model fitted on the cleaned lines."""
-    model = corpus.fitted_model(spark, data_dir)
+    model = corpus.fitted_model(spark, data_dir).decomposed()
     table, progress = _paths(spark, "score_comment_stream", data_dir)
     stream = comment_stream(spark, *_table_source(data_dir))
     run_until_caught_up(stream, insert_new_lines(table, scorer(model, *corpus.resources(spark, data_dir))), progress)

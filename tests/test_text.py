@@ -119,3 +119,9 @@ def test_vocabulary_ties_and_partitioning(spark, n_parts):
     ).repartition(n_parts)
     vocab = weighting.build_vocabulary(docs, vocab_size=3).orderBy("term_id").collect()
     assert [(r.term_id, r.term, r.total_count) for r in vocab] == [(0, "d", 3), (1, "a", 2), (2, "b", 2)]
+
+
+def test_tokenize_long_hyphen_chain(spark):
+    chain = "-".join(["a"] * 15_000)  # made up: one "word" of 30,000 characters
+    row = spark.createDataFrame([(f"x {chain}- y",)], "text string").select(textf.tokenize("text").alias("t")).first()
+    assert row.t == ["x", chain, "y"]
