@@ -22,7 +22,7 @@ LETTERS = np.random.default_rng(20260101).integers(1, 2**63, 256).astype(U64)
 #: The same letters with A-Z read as a-z.
 FOLDED = LETTERS.copy()
 FOLDED[65:91] = LETTERS[97:123]
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 _powers = [np.ones(1, U64), np.ones(1, U64)]
 

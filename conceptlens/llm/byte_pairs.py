@@ -7,7 +7,6 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +14,14 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from conceptlens.llm.tables import read_table
+from conceptlens.llm.tables import map_texts, read_table
 
 #: Splits a text into the pieces that are encoded one by one.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE = "\t-\r \x85\xa0  -     　"
 #: No piece reaches from the end of a word over the white space that follows, so texts fall into these parts.
 PARTS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 NONE = np.int32(2**31 - 1)
 #: Pieces are padded to the next of these lengths, then to powers of two.
 LENGTHS = [2, 3, 4, 5, 6, 7, 8, 10, 12, 16, 24, 32]
@@ -186,12 +185,6 @@ class ByteEncoder:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-@lru_cache(maxsize=1)
-def encoder_for(path: str) -> ByteEncoder:
-    """One encoder per Python worker, which keeps what it remembers from task to task."""
-    return ByteEncoder(path)
-
-
 def encode_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
     """Each document's ids, as little-endian unsigned 32-bit integers, and the bytes they decode to.
 
@@ -203,7 +196,7 @@ def encode_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
 
 def _encoded(documents: DataFrame, ranks_path: str, shape: type, kind: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_for(ranks_path)
+        encoder = ByteEncoder(ranks_path)
         for batch in batches:
             for row in range(0, batch.num_rows, 200):
                 part = batch.slice(row, 200)
@@ -212,7 +205,7 @@ def _encoded(documents: DataFrame, ranks_path: str, shape: type, kind: str) -> D
                 yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, columns)], ["doc_id", "n_tokens", "ids", "decoded"])
 
     schema = f"doc_id long, n_tokens long, ids {kind}, decoded {kind}"
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
+    return map_texts(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), run, schema)
 
 
 def corpus_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,7 +125,7 @@ def line_groups(texts: DataFrame) -> DataFrame:
         by_id = lambda ids: line_table(texts, True).join(ids, "id", "left_semi").dropDuplicates(["id"])
         return similar_pairs(pairs, by_id, whole_shingles, PERCENT)
 
-    return linked_components(entries, lambda x, y: F.lit(True), similar)
+    return linked_components(entries, lambda x, y: F.lit(True), similar, exact=False)
 
 
 def line_dedup(documents: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from conceptlens.llm import arrays
 from conceptlens.llm.links import linked_components, similar_pairs
 from conceptlens.llm.repeats import Named, bucket_count, repeated_names
-from conceptlens.llm.tables import read_table, stored, text_bytes
+from conceptlens.llm.tables import map_texts, read_table, stored, text_bytes
 from conceptlens.session import bounded_broadcast
 
 N_WORDS = 5
@@ -69,7 +69,7 @@ def profiles(texts: DataFrame) -> DataFrame:
             none = [None] * PARTS
             yield rows(none, none, none, none, range(PARTS), [x.astype(np.int64).tobytes() for x in np.split(counts, PARTS)])
 
-    return texts.mapInArrow(run, PROFILE)
+    return map_texts(texts, run, PROFILE)
 
 
 def shingle_counts(rows: DataFrame) -> np.ndarray:

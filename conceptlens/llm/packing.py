@@ -6,7 +6,6 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from conceptlens.llm.tables import read_table, stored
+from conceptlens.llm.tables import map_texts, read_table, stored
 
 CAPACITY = 4096
 END_OF_TEXT = 2
 #: Different words whose ids a task remembers.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 #: Unicode's white space, which the vocabulary's tokenizer drops between words.
 SPACE = "\t-\r \x85\xa0  -     　"
 #: A character of a private area, set between words that are encoded together.
@@ -39,13 +38,38 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.words = re.compile(f"[^{SPACE}]+")
         self.known: dict[str, bytes] = {}
+        self.closing = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.closing[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.mark = np.array(self.encode_ids(MARK), np.uint32)
 
     def encode_ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def learn(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of each word as little-endian unsigned 32-bit integers."""
+        """Ids of each word as little-endian unsigned 32-bit integers.
+
+        A run of letters and a full stop or comma after it are encoded apart by the tokenizer too.
+        """
+        bodies = {w: w[:-1] if w[-1] in ".," else w for w in words}
+        bodies = {w: body.lower() if body.isascii() else body for w, body in bodies.items() if body.isalpha()}
+        found = self.learn_letters(list(set(bodies.values())))
+        stops = {x: np.array(self.encode_ids(x), "<u4").tobytes() for x in ".,"}
+        whole = {w: found[body] + stops.get(w[-1], b"") for w, body in bodies.items() if body in found}
+        return whole | self.learn_marked([w for w in words if w not in whole])
+
+    def learn_letters(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of words of letters: each ends at the only id that ends a word. Words for which that fails are left out."""
+        found = {}
+        for i in range(0, len(words), 2000):
+            part = words[i : i + 2000]
+            ids = np.array(self.encode_ids(" ".join(part)), "<u4")
+            ends = np.flatnonzero(self.closing[ids]) + 1
+            if len(ends) == len(part):
+                found.update((w, ids[a:b].tobytes()) for w, a, b in zip(part, np.append(0, ends[:-1]), ends))
+        return found
+
+    def learn_marked(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of any words, encoded with marks between them."""
         plain = [w for w in words if MARK not in w]
         found = {w: np.array(self.encode_ids(w), "<u4").tobytes() for w in words if MARK in w}
         for i in range(0, len(plain), 2000):
@@ -72,12 +96,6 @@ class WordEncoder:
                 del self.known[word]
 
 
-@lru_cache(maxsize=1)
-def encoder_for(path: str) -> WordEncoder:
-    """One encoder per Python worker, which keeps what it remembers from task to task."""
-    return WordEncoder(path)
-
-
 def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
     """Cut each document's ids into pieces of at most `capacity`: rows of PIECES.
 
@@ -86,7 +104,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPA
     fields = [field.split()[0] for field in PIECES.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_for(tokenizer_path)
+        encoder = WordEncoder(tokenizer_path)
         end = np.array([END_OF_TEXT], "<u4").tobytes()
         for batch in batches:
             for row in range(0, batch.num_rows, 200):
@@ -99,7 +117,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPA
                         rows.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], fields)
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, PIECES)
+    return map_texts(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), run, PIECES)
 
 
 def best_fill(counts: dict[int, int], largest: int, capacity: int) -> dict[int, int]:

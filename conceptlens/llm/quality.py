@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from conceptlens.llm import arrays
 from conceptlens.llm.suffixes import repeat_lengths
-from conceptlens.llm.tables import read_table
+from conceptlens.llm.tables import map_texts, read_table
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 #: Bytes that continue a character of UTF-8; all others begin one.
@@ -101,7 +101,7 @@ def repetition_measures(documents: DataFrame, carried: list[str], min_stretch: i
     kept = documents.select(*(F.col(f"`{c}`") for c in carried))
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema), f"measures struct<{MEASURES}>"])
     text = F.col("text").cast("string").alias("measured text")
-    return documents.select(text, *(F.col(f"`{c}`") for c in carried)).mapInArrow(run, schema)
+    return map_texts(documents.select(text, *(F.col(f"`{c}`") for c in carried)), run, schema)
 
 
 def base_failed(m: str = "measures", min_words: int = MIN_WORDS, max_repeat_percent: int = MAX_REPEAT_PERCENT) -> Column:

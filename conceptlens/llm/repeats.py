@@ -15,10 +15,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from conceptlens.llm.tables import map_texts
+
 #: Text bytes whose windows meet in one bucket, on average.
-BUCKET_BYTES = 24 << 20
+BUCKET_BYTES = 12 << 20
 #: Windows that a task gathers before it sends them on.
-GATHERED = 1 << 20
+GATHERED = 1 << 18
 
 SENT = "bucket int, names binary, docs binary, counts binary, places binary, known binary"
 FOUND = "doc_id long, places binary, names binary"
@@ -115,7 +117,7 @@ def repeated_names(
         if size:
             yield send(*(np.concatenate(x) for x in zip(*held)), buckets, named)
 
-    return texts.mapInArrow(ask, SENT).groupBy("bucket").applyInArrow(lambda table: answer(table, named), FOUND)
+    return map_texts(texts, ask, SENT).groupBy("bucket").applyInArrow(lambda table: answer(table, named), FOUND)
 
 
 def repeated_windows(texts: DataFrame, name: Callable[[pa.RecordBatch], Iterator[Named]], buckets: int) -> DataFrame:

@@ -17,9 +17,9 @@ from conceptlens.llm.tables import map_texts, read_table, text_bytes
 
 LENGTH = 100
 #: Bytes whose suffixes are sorted at once.
-SORTED = 1 << 20
+SORTED = 1 << 18
 
-PASSAGES = "bucket int, anchors binary, docs binary, begins binary, sizes binary, content binary"
+PASSAGES = "bucket int, anchors binary, docs binary, begins binary, sizes binary, wholes binary, content binary"
 RUNS = "doc_id long, places binary"
 
 
@@ -55,7 +55,7 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2] - edges[::2]
 
 
-def later_strings(names: np.ndarray, docs: np.ndarray, begins: np.ndarray, sizes: np.ndarray, content: bytes, length: int):
+def later_strings(names: np.ndarray, docs: np.ndarray, begins: np.ndarray, sizes: np.ndarray, wholes: np.ndarray, content: bytes, length: int):
     """Where strings begin that also begin earlier, in passages of which equal strings share the anchor.
 
     Yields document ids, places and how many strings begin there in a row.
@@ -63,9 +63,8 @@ def later_strings(names: np.ndarray, docs: np.ndarray, begins: np.ndarray, sizes
     text = np.frombuffer(content, np.uint8)
     at = np.cumsum(sizes) - sizes
     order = np.lexsort((begins, docs, names))
-    names, docs, begins, sizes, at = (x[order] for x in (names, docs, begins, sizes, at))
+    names, docs, begins, sizes, whole, at = (x[order] for x in (names, docs, begins, sizes, wholes, at))
     # Passages that are equal as a whole need no sorting: all but the first are copies.
-    whole = arrays.span_names(arrays.LETTERS[text], at, at + sizes)
     first = np.zeros(len(whole), bool)
     first[np.unique(whole, return_index=True)[1]] = True
     yield docs[~first], begins[~first], sizes[~first] - length + 1
@@ -127,7 +126,7 @@ def later_runs(texts: DataFrame, length: int, buckets: int) -> DataFrame:
         fields = [field.split()[0] for field in PASSAGES.split(", ")]
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for row, data, starts in arrays.slices(batch.column(1), 4 * arrays.SLICE_BYTES):
+            for row, data, starts in arrays.slices(batch.column(1)):
                 places, names, owner, mine = anchors(data, starts, length)
                 rows, found = places_of(batch.column(2), slice(row, row + len(starts) - 1))
                 repeated = np.isin(places, found + starts[rows])
@@ -137,20 +136,21 @@ def later_runs(texts: DataFrame, length: int, buckets: int) -> DataFrame:
                 first = np.flatnonzero(np.append(True, own[1:] != own[:-1])) if len(own) else own
                 sizes = np.diff(np.append(first, len(own))) + length - 1
                 begins, own = begins[first], own[first]
+                wholes = arrays.span_names(arrays.LETTERS[data], begins, begins + sizes)
                 to = (names[own] >> np.uint64(32)) % np.uint64(buckets)
                 for b in np.unique(to):
                     k = to == b
                     content = data[arrays.ranges(begins[k], sizes[k])].tobytes()
                     docs, places_ = ids[row + owner[own[k]]], begins[k] - starts[owner[own[k]]]
-                    columns = [names[own[k]], docs, places_, sizes[k].astype(np.int64)]
+                    columns = [names[own[k]], docs, places_, sizes[k].astype(np.int64), wholes[k]]
                     values = [int(b), *(x.tobytes() for x in columns), content]
-                    yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, [pa.int32()] + [pa.binary()] * 5)], fields)
+                    yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, [pa.int32()] + [pa.binary()] * 6)], fields)
 
     def compare(table: pa.Table) -> pa.Table:
         joined = {c: b"".join(table[c].to_pylist()) for c in table.column_names if c != "bucket"}
         docs, begins, sizes = (np.frombuffer(joined[c], np.int64) for c in ("docs", "begins", "sizes"))
-        names = np.frombuffer(joined["anchors"], np.uint64)
-        return found_runs(list(later_strings(names, docs, begins, sizes, joined["content"], length)))
+        names, wholes = (np.frombuffer(joined[c], np.uint64) for c in ("anchors", "wholes"))
+        return found_runs(list(later_strings(names, docs, begins, sizes, wholes, joined["content"], length)))
 
     near = texts.join(repeated_windows(texts, name, buckets), "doc_id")
     found = map_texts(near, passages, PASSAGES).groupBy("bucket").applyInArrow(compare, RUNS)

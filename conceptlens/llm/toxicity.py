@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conceptlens.llm import arrays
-from conceptlens.llm.tables import read_table, stored
+from conceptlens.llm.tables import map_texts, read_table, stored
 from conceptlens.session import bounded_broadcast
 
 #: Everything in ASCII but letters separates tokens.
@@ -56,7 +56,7 @@ def token_counts(labelled: DataFrame) -> DataFrame:
                 counts = [np.bincount(at, toxic == k, len(names)).astype(np.int64) for k in (1, 0)]
                 yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), *map(pa.array, counts)], ["token", "toxic", "clean"])
 
-    counts = labelled.select("toxic", "text").mapInArrow(run, "token long, toxic long, clean long")
+    counts = map_texts(labelled.select("toxic", "text"), run, "token long, toxic long, clean long")
     return counts.groupBy("token").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
@@ -126,7 +126,7 @@ def passages(texts: DataFrame, names: np.ndarray, weights: np.ndarray) -> DataFr
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.select(*carried).schema)
     added = "n_words long, passages array<struct<first: bigint, last: bigint, score: double>>"
-    return texts.select("text", *carried).mapInArrow(run, f"{schema}, {added}")
+    return map_texts(texts.select("text", *carried), run, f"{schema}, {added}")
 
 
 def chance_of_scores(clean: DataFrame) -> tuple[float, float]:
