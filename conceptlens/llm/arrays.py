@@ -22,7 +22,8 @@ LETTERS = np.random.default_rng(20260101).integers(1, 2**63, 256).astype(U64)
 #: The same letters with A-Z read as a-z.
 FOLDED = LETTERS.copy()
 FOLDED[65:91] = LETTERS[97:123]
-SLICE_BYTES = 1 << 19
+#: Texts that are worked on at once; arrays of this many numbers stay in the processor's cache.
+SLICE_BYTES = 1 << 17
 
 _powers = [np.ones(1, U64), np.ones(1, U64)]
 

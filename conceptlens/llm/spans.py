@@ -18,6 +18,8 @@ from conceptlens.llm.tables import map_texts, read_table, text_bytes
 LENGTH = 100
 #: Bytes whose suffixes are sorted at once.
 SORTED = 1 << 18
+#: Low bits of a name that make room for its place, while anchors are chosen.
+PLACE_BITS = 24
 
 PASSAGES = "bucket int, anchors binary, docs binary, begins binary, sizes binary, wholes binary, content binary"
 RUNS = "doc_id long, places binary"
@@ -34,19 +36,21 @@ def anchors(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarr
     span = length - short + 1
     owner = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
     at, names = arrays.windows(arrays.LETTERS[data], owner, short)
-    texts = owner[at]
-    chosen = arrays.sampled(names, texts, span)
-    places, kept = at[chosen], names[chosen]
     mine = np.full(len(data), -1)
-    if len(names) >= span:
-        least = arrays.running(names, span, np.minimum)
-        whole = np.flatnonzero(texts[: len(least)] == texts[span - 1 :])
-        begins, least = at[whole], least[whole]
-        own = np.searchsorted(places, begins)
-        while len(wrong := np.flatnonzero(kept[own] != least)):
-            own[wrong] += 1
-        mine[begins] = own
-    return places, kept, texts[chosen], mine
+    if len(names) < span:
+        return at[:0], names[:0], owner[:0], mine
+    # With its place in the low bits, a least name says where it stands; of equal names the first is least.
+    bits = np.uint64(max(PLACE_BITS, len(names).bit_length()))
+    keys = names >> bits << bits | np.arange(len(names), dtype=np.uint64)
+    least = arrays.running(keys, span, np.minimum)
+    whole = owner[at[: len(least)]] == owner[at[span - 1 :]]
+    own = (least[whole] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    # The first of the least names never moves back from one string to the next.
+    new = np.append(True, own[1:] != own[:-1])[: len(own)]
+    mine[at[: len(least)][whole]] = np.cumsum(new) - 1
+    chosen = own[new]
+    places = at[chosen]
+    return places, names[chosen], owner[places], mine
 
 
 def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

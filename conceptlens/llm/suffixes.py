@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 
+#: Letters below this need no smaller numbers before three of them go into one 64-bit key.
+SMALL = 1 << 20
+
 
 def classes(keys: np.ndarray) -> np.ndarray:
     """Number equal keys alike, in their order."""
@@ -87,7 +90,7 @@ def difference_cover_order(letters: np.ndarray) -> np.ndarray:
     n = len(letters)
     if n < 3:
         return np.array(sorted(range(n), key=lambda i: letters[i:].tolist()), np.int64)
-    t, size = dense(letters)
+    t, size = (letters, int(letters.max())) if letters.max() < SMALL else dense(letters)
     t = np.concatenate((t, np.zeros(4, np.int64)))
     pair = t[:-1] * (size + 1) + t[1:]
     if (size + 1) ** 2 * (n + 4) >= 2**63:
