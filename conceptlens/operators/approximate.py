@@ -12,7 +12,8 @@ Documents are mapped to the unit sphere with one extra coordinate so that the
 largest dot product becomes the nearest neighbour (Bachrach et al., "Speeding
 up the Xbox recommender system using a Euclidean transformation for
 inner-product spaces", RecSys 2014), clustered with MLlib k-means, and each
-query is scored exactly against the documents of its few best clusters only.
+query is scored exactly against the documents of those clusters only that can
+hold one of its top n, judged by their centre and radius.
 """
 
 from __future__ import annotations
@@ -33,11 +34,8 @@ from conceptlens.operators import latent
 from conceptlens.operators.similarity import top_n_join
 from conceptlens.session import bounded_broadcast
 
-# Clustered search: probe at least this share of the clusters, and clusters
-# holding at least this many documents in expectation (small corpora have
-# small clusters, whose top documents spread over more of them).
-PROBE_FRACTION = 1 / 8
-MIN_PROBED_DOCS = 1500
+# Clusters searched first, to learn which score a query's nth document reaches at least.
+FIRST_CLUSTERS = 4
 
 # The routing function runs in Python workers; ship this module by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -136,20 +134,21 @@ def _augmented(vec: str, scale: float) -> F.Column:
     return F.concat(scaled, F.array(F.sqrt(F.greatest(F.lit(0.0), F.lit(1.0) - sq))))
 
 
-def _router(query_key: str, centers: np.ndarray, probes: int):
+def _router(query_key: str, centers: np.ndarray, radii: np.ndarray):
+    """Name each query's clusters: the best few if ``least`` is null, else all that may score that much."""
+
     def route(batches):
         for pdf in batches:
-            if pdf.empty:
-                continue
-            qmat = np.vstack([np.asarray(v, dtype=float) for v in pdf["qvec"].to_numpy()])
-            scores = qmat @ centers.T
-            top = np.argsort(-scores, axis=1, kind="stable")[:, :probes]
-            yield pd.DataFrame(
-                {
-                    query_key: np.repeat(pdf[query_key].to_numpy(), top.shape[1]),
-                    "cluster": top.reshape(-1).astype("int32"),
-                }
-            )
+            for at in range(0, len(pdf), 256):
+                part = pdf.iloc[at : at + 256]
+                qmat = np.vstack([np.asarray(v, dtype=float) for v in part["qvec"].to_numpy()])
+                scores = qmat @ centers.T
+                reach = scores + np.linalg.norm(qmat, axis=1)[:, None] * radii
+                least = part["least"].to_numpy(dtype=float)[:, None]
+                first = np.argsort(np.argsort(-scores, axis=1, kind="stable"), axis=1) < FIRST_CLUSTERS
+                # A little slack covers rounding.
+                rows, clusters = np.nonzero(np.where(np.isnan(least), first, reach + 1e-9 * (1 + np.abs(reach)) >= least))
+                yield pd.DataFrame({query_key: part[query_key].to_numpy()[rows], "cluster": clusters.astype("int32")})
 
     return route
 
@@ -160,15 +159,15 @@ def clustered_top_docs(
     *,
     query_key: str,
     n_clusters: int | None = None,
-    probes: int | None = None,
     seed: int = 11,
     carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Approximate top-n documents by dot product: ``(query_key, k, rank, doc_id, score)``.
+    """Top-n documents by dot product: ``(query_key, k, rank, doc_id, score)``.
 
     ``queries``: ``query_key``, ``qvec``, ``n``; ``docs``: ``doc_id``, ``vec``.
-    Returned scores are exact; only the candidate set is restricted to the
-    ``probes`` clusters whose centroids best match each query.
+    A first search of each query's best clusters gives a score that its nth
+    document reaches at least; the second one leaves out only clusters whose
+    documents all score less. So no document is missed, at any corpus size.
     """
     spark = docs.sparkSession
     n_docs = docs.count()
@@ -177,21 +176,30 @@ def clustered_top_docs(
     width = len(docs.select("vec").first()["vec"])
     max_norm = docs.select(F.max(latent.vector_norm("vec"))).first()[0] or 0.0
     scale = max_norm if max_norm > 0 else 1.0
-    c = n_clusters or max(1, min(4096, int(math.sqrt(n_docs))))
-    per_cluster = n_docs / c
-    p = probes or min(c, max(math.ceil(c * PROBE_FRACTION), math.ceil(MIN_PROBED_DOCS / per_cluster)))
+    c = n_clusters or max(1, int(math.sqrt(n_docs)))
     points = docs.select("doc_id", "vec", *carry, array_to_vector(_augmented("vec", scale)).alias("features"))
     km = KMeans(k=c, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=20).fit(points)
-    centers = np.array([np.asarray(x) for x in km.clusterCenters()])  # c x (width + 1), bounded by c
     assigned = km.transform(points).select("doc_id", "vec", *carry, F.col("cluster").cast("int"))
 
-    # Query routing: each query is compared with every centroid (c of them,
-    # bounded) inside a vectorised pandas function; the best p clusters win.
+    # Centres and radii in the documents' own space: one row per cluster.
+    centers = np.array([np.asarray(x)[:width] for x in km.clusterCenters()]) * scale
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(centers)], "cluster int, center array<double>")
+    apart = F.aggregate(F.zip_with("vec", "center", lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda t, x: t + x)
+    radii = np.zeros(len(centers))
+    for row in assigned.join(bounded_broadcast(table), "cluster").groupBy("cluster").agg(F.max(F.sqrt(apart)).alias("r")).collect():
+        radii[row["cluster"]] = row["r"]
+
     key_type = queries.schema[query_key].dataType.simpleString()
-    routes = queries.select(query_key, "qvec").mapInPandas(
-        _router(query_key, centers[:, :width], p), f"{query_key} {key_type}, cluster int"
-    )
-    routed = queries.join(routes, query_key)
-    return top_n_join(
-        routed, assigned, query_key=query_key, item_key="doc_id", ks=[width], carry=carry, group="cluster"
-    )
+
+    def search(asked: DataFrame) -> DataFrame:
+        routes = asked.select(query_key, "qvec", "least").mapInPandas(
+            _router(query_key, centers, radii), f"{query_key} {key_type}, cluster int"
+        )
+        return top_n_join(
+            queries.join(routes, query_key), assigned, query_key=query_key, item_key="doc_id", ks=[width], carry=carry, group="cluster"
+        )
+
+    found = search(queries.withColumn("least", F.lit(None).cast("double")))
+    reached = found.groupBy(query_key).agg(F.count("*").alias("hits"), F.min("score").alias("low"))
+    least = F.when(F.col("hits") >= F.col("n"), F.col("low")).otherwise(F.lit(float("-inf")))
+    return search(queries.join(reached, query_key, "left").withColumn("least", least))

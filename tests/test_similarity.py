@@ -96,3 +96,16 @@ def test_clustered_search_recall_and_exact_scores(spark):
         for doc, score in mine.items():
             assert score == pytest.approx(float(qv[i] @ dv[doc - 1000]), rel=1e-6, abs=1e-9)
     assert np.mean(recalls) >= 0.9
+
+
+@pytest.mark.parametrize("n_docs", [60, 900])
+def test_clustered_search_misses_nothing(spark, n_docs):
+    rng = np.random.default_rng(5)
+    vecs = rng.standard_normal((n_docs, 4)) * rng.uniform(0.1, 3, (n_docs, 1))
+    asked = rng.standard_normal((6, 4))
+    docs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vecs)], "doc_id long, vec array<double>")
+    queries = spark.createDataFrame([(i, v.tolist(), 7) for i, v in enumerate(asked)], "request_id long, qvec array<double>, n int")
+    hits = approximate.clustered_top_docs(queries, docs, query_key="request_id").collect()
+    for i, scores in enumerate(asked @ vecs.T):
+        mine = [r.doc_id for r in sorted(hits, key=lambda r: r["rank"]) if r.request_id == i]
+        assert mine == np.argsort(-scores)[:7].tolist()
