@@ -20,7 +20,8 @@ from conceptlens.llm.components import components
 from conceptlens.llm.tables import stored
 from conceptlens.session import bounded_broadcast
 
-TURNS = 3
+#: Further centres that are drawn for a key where not all pairs are compared.
+CENTRES = 3
 
 Shingles = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -60,7 +61,7 @@ def linked_components(
 
     `entries` has key, id and whatever `compatible` looks at to rule out pairs early; `similar`
     keeps the alike ones of a table of pairs (a, b). Unless `exact`, members of different
-    components are compared with up to TURNS more centres per key, each drawn anew, not with each
+    components are compared with up to CENTRES more centres per key, drawn at random, not with each
     other: for keys that are drawn at random themselves, and that many unlike members may share.
     """
     entries = stored(entries)
@@ -74,22 +75,14 @@ def linked_components(
     labelled = entries.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     open_ = stored(labelled.join(mixed.where("low < high").select("key"), "key"))
-    for turn in range(0 if exact else TURNS):
-        drawn = F.xxhash64(F.lit(turn), "id")
-        centre = open_.groupBy("key").agg(F.min_by(F.struct("id", "component"), drawn).alias("c")).select("key", "c.*")
-        spokes = open_.alias("x").join(centre.alias("y"), "key").where("x.component <> y.component")
-        more = stored(similar(stored(spokes.select(*pair).distinct())))
-        if not more.take(1):
-            break
-        links = stored(links.union(more))
-        joined = components(links)
-        relabelled = open_.drop("component").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        mixed = relabelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        open_ = stored(relabelled.join(mixed.where("low < high").select("key"), "key"))
-    if not exact:
-        return joined
-    across = open_.alias("x").join(open_.alias("y"), "key").where("x.id < y.id and x.component <> y.component")
-    # Pairs with the centre were compared before.
-    pairs = across.where(compatible("x", "y")).select(*pair).distinct()
+    if exact:
+        # Pairs with the centre were compared before.
+        across = open_.alias("x").join(open_.alias("y"), "key").where("x.id < y.id")
+    else:
+        drawn = [F.min_by(F.struct(*rest, "component"), F.xxhash64(F.lit(turn), "id")) for turn in range(CENTRES)]
+        centres = open_.groupBy("key").agg(F.array_distinct(F.array(*drawn)).alias("drawn"))
+        centres = centres.select("key", F.explode("drawn").alias("c")).select("key", "c.*")
+        across = open_.alias("x").join(centres.alias("y"), "key")
+    pairs = across.where("x.component <> y.component").where(compatible("x", "y")).select(*pair).distinct()
     more = stored(similar(stored(pairs)))
     return components(links.union(more)) if more.take(1) else joined
