@@ -64,6 +64,32 @@ class LsaModel:
         weights = weighting.tfidf(tf, vocabulary).persist()
         return cls(documents, n_docs, vocabulary, weights, k, [documents, vocab, tf, vocabulary, weights])
 
+    def save(self, path: str) -> None:
+        """Store the model as four tables in ``path``, a new folder."""
+        self.vocabulary.write.parquet(f"{path}/vocabulary")
+        self.sigma_frame().write.parquet(f"{path}/singular_values")
+        self.term_concepts().write.parquet(f"{path}/term_vectors")
+        self.doc_vectors.write.parquet(f"{path}/doc_vectors")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LsaModel":
+        """The model stored in ``path``, for searches and classification.
+
+        The training documents' terms and weights aren't stored, so ``documents`` and ``weights``
+        are None.
+        """
+        vocabulary, sigma, concepts, doc_vectors = (
+            spark.read.parquet(f"{path}/{name}") for name in ("vocabulary", "singular_values", "term_vectors", "doc_vectors")
+        )
+        values = [row["sigma"] for row in sigma.orderBy("concept").collect()]
+        ordered = F.sort_array(F.collect_list(F.struct("concept", "value")))
+        vectors = concepts.groupBy("term_id").agg(F.transform(ordered, lambda c: c["value"]).alias("vec"))
+        vec = F.coalesce("vec", F.array().cast("array<double>")).alias("vec")
+        term_vectors = cut_lineage(vocabulary.join(vectors, "term_id", "left").select("term_id", "term", vec))
+        model = cls(None, doc_vectors.count(), vocabulary, None, len(values), [term_vectors])
+        model._decomposition = values, term_vectors, doc_vectors
+        return model
+
     @cached_property
     def _decomposition(self) -> tuple[list[float], DataFrame, DataFrame]:
         spark: SparkSession = self.documents.sparkSession

@@ -20,6 +20,7 @@ from conceptlens.operators import approximate, classify, cleaning, latent, searc
 from conceptlens.plans import corpus, output
 from conceptlens.plans.corpus import OTHER, TOPIC
 from conceptlens.plans.model import DEFAULT_K, LsaModel
+from conceptlens.session import bounded_broadcast
 from conceptlens.sources import lines, tables
 
 NEIGHBOURS = 10
@@ -191,11 +192,7 @@ def normalize_doc_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_lsa_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the model and store its tables; returns one row per concept."""
     m = corpus.fitted_model(spark, data_dir)
-    path = output.call_dir(spark, "lsa_model", data_dir)
-    output.write_and_reload(m.vocabulary, path + "/vocabulary")
-    output.write_and_reload(m.sigma_frame(), path + "/singular_values")
-    output.write_and_reload(m.term_concepts(), path + "/term_vectors")
-    output.write_and_reload(m.doc_vectors, path + "/doc_vectors")
+    m.save(output.call_dir(spark, "lsa_model", data_dir))
     return m.sigma_frame().select(
         "concept",
         "sigma",
@@ -508,6 +505,51 @@ def author_topic_share(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("sara_share", F.col("n_sara") / F.col("n_lines"))
 
 
+def monitor_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a stored model classifies the comments posted in each month (UTC), to decide when to retrain.
+
+    The model is stored, loaded again and applied without refitting. Labels other than the topic
+    class count as the other class.
+    """
+    path = output.call_dir(spark, "monitored_model", data_dir)
+    corpus.fitted_model(spark, data_dir).save(path)
+    cleaned = corpus.cleaned_comments(spark, data_dir).select(F.col("doc_id").alias("line_id"), "thread_id", "terms")
+    scored = score_lines(LsaModel.load(spark, path), cleaned).select("line_id", "predicted_label")
+    posted = F.to_date(F.to_utc_timestamp("posted_at", F.current_timezone()))
+    lines_ = tables.comment_lines(spark, data_dir).select("line_id", "label", F.trunc(posted, "month").alias("month"))
+    counts = classify.confusion_counts(lines_.join(scored, "line_id"), ["month"], TOPIC)
+    n_lines = (F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")).alias("n_lines")
+    return classify.precision_recall(counts).select("month", n_lines, "tp", "fp", "fn", "tn", "precision", "recall")
+
+
+def word_contributions(model: LsaModel, cleaned: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """What each known word of a line adds to the summed score of its neighbours of the topic class.
+
+    ``cleaned`` has line_id and terms, ``neighbours`` line_id, doc_id and label. A score is a sum over
+    the line's words, so the contributions of a line add up to it. Lines without such a neighbour
+    have no rows.
+    """
+    near = neighbours.where(F.col("label") == F.lit(TOPIC)).select("line_id", "doc_id", F.lit(1.0).alias("one"))
+    near = near.join(model.doc_vectors.select("doc_id", "vec"), "doc_id")
+    pull = near.groupBy("line_id").agg(latent.unrolled_weighted_sum("one", "vec", model.k).alias("pull"))
+    words = search.query_vectors(cleaned, model.vocabulary, "line_id", "terms").join(pull, "line_id")
+    words = words.join(bounded_broadcast(model.term_vectors), "term_id")
+    toward = F.aggregate(F.zip_with("vec", "pull", lambda v, p: v * p), F.lit(0.0), lambda total, x: total + x)
+    return words.select("line_id", "term", (F.col("weight") * toward).alias("contribution"))
+
+
+def explain_flagged_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each raw comment classified as the topic class, how much each of its words contributed."""
+    m = corpus.fitted_model(spark, data_dir)
+    cleaned = corpus.cleaned_comments(spark, data_dir).select(F.col("doc_id").alias("line_id"), "label", "terms")
+    k = m.k_for(DEFAULT_K)
+    found = _neighbours(m, cleaned, "line_id", [k]).select("line_id", "k", "doc_id", "label", "score")
+    found = output.write_and_reload(found, output.call_dir(spark, "comment_neighbours", data_dir))
+    scored = classify.predict(classify.topic_score(cleaned, found, "line_id", [(DEFAULT_K, k)], TOPIC), THRESHOLD, TOPIC, OTHER)
+    flagged = scored.where(F.col("predicted_label") == F.lit(TOPIC)).select("line_id")
+    return word_contributions(m, cleaned, found.join(flagged, "line_id", "left_semi"))
+
+
 def pos_lemmatize_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tagged comments with each token replaced by the lemma its form has under its part of speech."""
     lemmas = tables.read_table(spark, data_dir, "tagged_lemmas")

@@ -1,10 +1,11 @@
 """Model stages, settings grid and output folders."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from conceptlens.functions.stemming import stem_candidates
 from conceptlens.operators import classify, cleaning, latent
-from conceptlens.plans import output
+from conceptlens.plans import output, queries
 from conceptlens.plans.model import LsaModel
 
 
@@ -67,3 +68,25 @@ def test_tagged_lemmas(spark):
     lemmas = spark.createDataFrame([("saw", "VB", "see"), ("SAW", "VB", "sew"), ("odd", "JJ", "even")], "form string, tag string, lemma string")
     found = {r.line_id: r.terms for r in cleaning.lemmatize_tagged(lines, lemmas).collect()}
     assert found == {1: ["see", "saw", "odd"], 2: []}
+
+
+def test_stored_model_and_word_contributions(spark, tmp_path):
+    # Made-up training lines.
+    texts = [("sara", "api marah api"), ("sara", "marah benci"), ("normal", "kopi pagi"), ("normal", "pagi api kopi")]
+    docs = [(i, label, text.split()) for i, (label, text) in enumerate(texts)]
+    fitted = LsaModel.fit(spark.createDataFrame(docs, "doc_id long, label string, terms array<string>"), k=3)
+    fitted.save(str(tmp_path / "model"))
+    loaded = LsaModel.load(spark, str(tmp_path / "model"))
+    assert (loaded.sigma, loaded.n_docs, loaded.n_terms) == (fitted.sigma, 4, 5)
+
+    rows = [(1, ["api", "marah", "api", "unknown"]), (2, ["kopi"]), (3, [])]
+    lines = spark.createDataFrame(rows, "line_id long, terms array<string>").withColumn("label", F.lit("sara"))
+    near = [queries._neighbours(m, lines, "line_id", [3]) for m in (fitted, loaded)]
+    expected, found = ({(r.line_id, r.doc_id): r.score for r in n.collect()} for n in near)
+    assert found == pytest.approx(expected)
+
+    parts = queries.word_contributions(loaded, lines, near[1]).collect()
+    assert sorted((r.line_id, r.term) for r in parts) == [(1, "api"), (1, "marah"), (2, "kopi")]
+    for line in (1, 2):
+        whole = sum(score for (i, doc), score in found.items() if i == line and doc < 2)
+        assert sum(r.contribution for r in parts if r.line_id == line) == pytest.approx(whole, abs=1e-9)
