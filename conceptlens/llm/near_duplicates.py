@@ -161,10 +161,19 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def one_of_each_group(documents: DataFrame) -> DataFrame:
-    """The documents without those that are linked to one of a smaller doc_id."""
+    """The documents without those that are linked to one of a smaller doc_id.
+
+    Of rows that repeat both doc_id and text, one stays.
+    """
     grouped = near_duplicates(documents)
     gone = grouped.where("component_id < doc_id").select("doc_id").distinct()
-    return documents.join(bounded_broadcast(gone), "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in documents.columns))
+    left = documents.join(bounded_broadcast(gone), "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in documents.columns))
+    # Only rows of a repeated doc_id are compared, so that the other texts need no shuffle.
+    repeated = stored(left.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return left
+    again = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return left.join(repeated, "doc_id", "left_anti").unionByName(again)
 
 
 def corpus_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

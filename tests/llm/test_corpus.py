@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from conceptlens.llm import archives, byte_pairs, lines, near_duplicates, packing, quality, spans, substrings, suffixes, toxicity, vectors
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -84,6 +85,15 @@ def test_near_duplicates(documents, texts):
     assert found == {i: (len(s), label[i]) for i, s in enumerate(sets)}
 
 
+def test_stages_keep_one_of_repeated_rows(spark, texts):
+    # Made-up rows: the first comes twice, as in a second delivery; another text has the id of the second.
+    rows = [(1, texts[3]), (1, texts[3]), (2, texts[4]), (2, texts[5]), (3, texts[6])]
+    left = spark.createDataFrame(rows, "doc_id long, text string")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, left, "")
+    assert sorted((r.doc_id, r.text) for r in left.collect()) == sorted(set(rows))
+
+
 def test_lines(spark):
     # Made-up lines: a near copy, an exact copy, and a short line that may repeat.
     line = "the harbour master counts every crate before the evening tide comes in again, and lamps are lit along the whole of the old sea wall"
