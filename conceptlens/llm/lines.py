@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conceptlens.llm import arrays
-from conceptlens.llm.links import linked_components, similar_pairs
+from conceptlens.llm.links import linked_components, similar_members, similar_pairs
 from conceptlens.llm.repeats import Named, bucket_count, repeated_names
 from conceptlens.llm.tables import read_table, text_bytes
 from conceptlens.session import bounded_broadcast
@@ -121,11 +121,10 @@ def line_groups(texts: DataFrame) -> DataFrame:
 
     entries = repeated_names(texts, bands, bucket_count(text_bytes(texts))).mapInArrow(rows, "key long, id long").distinct()
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        by_id = lambda ids: line_table(texts, True).join(ids, "id", "left_semi").dropDuplicates(["id"])
-        return similar_pairs(pairs, by_id, whole_shingles, PERCENT)
-
-    return linked_components(entries, lambda x, y: F.lit(True), similar, exact=False)
+    by_id = lambda ids: line_table(texts, True).join(ids, "id", "left_semi").dropDuplicates(["id"])
+    similar = lambda pairs: similar_pairs(pairs, by_id, whole_shingles, PERCENT)
+    among = lambda members: similar_members(members, by_id, whole_shingles, PERCENT)
+    return linked_components(entries, lambda x, y: F.lit(True), similar, among)
 
 
 def line_dedup(documents: DataFrame) -> DataFrame:

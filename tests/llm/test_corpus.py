@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from conceptlens.llm import archives, byte_pairs, lines, near_duplicates, packing, quality, spans, substrings, suffixes, toxicity, vectors
+from conceptlens.llm import archives, byte_pairs, lines, links, near_duplicates, packing, quality, spans, substrings, suffixes, toxicity, vectors
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, places string, size long"
@@ -102,6 +102,24 @@ def test_lines(spark):
     assert {r.doc_id: (r.kept_text, r.n_removed) for r in found} == {1: (rows[0][1], 0), 2: ("short", 2), 3: ("", 0), 4: ("", 0)}
 
 
+def test_variants_of_a_template_line(spark, monkeypatch):
+    # Made-up lines: variants of one template that are too far from each other, each with a near copy.
+    draw = random.Random(3)
+    letters = lambda n: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    template = letters(170)
+    rows = []
+    for i in range(150):
+        own = letters(24)
+        rows += [(2 * i, f"{template}{own}{letters(3)}"), (2 * i + 1, f"{template}{own}{letters(3)}")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    shingled = [{t[k : k + 7] for k in range(len(t) - 6)} for _, t in rows]
+    alike = lambda a, b: 100 * len(shingled[a] & shingled[b]) >= 80 * len(shingled[a] | shingled[b])
+    assert all(alike(a, b) == (a // 2 == b // 2) for a in range(300) for b in range(a))
+    # Small blocks, so that one key fills several.
+    monkeypatch.setattr(links, "BLOCK", 64)
+    assert {r.doc_id for r in lines.line_dedup(table).where("n_removed = 1").collect()} == set(range(1, 300, 2))
+
+
 def test_quality(documents, texts):
     found = {r.doc_id: r for r in quality.quality_rules(documents).collect()}
     for i, text in enumerate(texts):
