@@ -15,8 +15,10 @@ from conceptlens.llm.repeats import Named, bucket_count, repeated_names
 from conceptlens.llm.tables import read_table, text_bytes
 from conceptlens.session import bounded_broadcast
 
-#: Shorter lines (list marks, headings, brackets) recur in sound text and are left alone.
+#: Shorter lines have too few shingles to tell near copies, and count as alike only if they are equal.
 MIN_CHARS = 30
+#: Letters and digits. Short lines without any (brackets, list marks, rules) have no words and stay.
+WORDED = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 SHINGLE_CHARS = 7
 PERCENT = 80
 #: Lines that are alike in 80 % of their shingles share a band with a chance of 99.5 %.
@@ -42,12 +44,15 @@ def line_spans(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nda
     return begin, end, owner, np.arange(len(owner)) - first[owner]
 
 
-def long_lines(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Names, begins, ends, texts and numbers of the lines that are compared."""
+def named_lines(data: np.ndarray, starts: np.ndarray, short: bool) -> tuple[np.ndarray, ...]:
+    """Names, begins, ends, texts and numbers of the long lines, and of `short` ones that have words."""
     begin, end, owner, number = line_spans(data, starts)
     size = np.concatenate(([0], np.cumsum(~INNER[data])))
-    long = size[end] - size[begin] >= MIN_CHARS
-    begin, end, owner, number = (x[long] for x in (begin, end, owner, number))
+    chosen = size[end] - size[begin] >= MIN_CHARS
+    if short:
+        worded = np.concatenate(([0], np.cumsum(WORDED[data])))
+        chosen |= worded[end] > worded[begin]
+    begin, end, owner, number = (x[chosen] for x in (begin, end, owner, number))
     return arrays.span_names(arrays.LETTERS[data], begin, end), begin, end, owner, number
 
 
@@ -77,7 +82,7 @@ def band_keys(names: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
 def bands(batch: pa.RecordBatch) -> Iterator[Named]:
     """Line names as ids, and their band keys, each different line of a slice once."""
     for _, data, starts in arrays.slices(batch.column(1)):
-        names, begin, end, _, _ = long_lines(data, starts)
+        names, begin, end, _, _ = named_lines(data, starts, False)
         names, at = np.unique(names, return_index=True)
         if len(at):
             begin, order = np.sort(begin[at]), np.argsort(begin[at])
@@ -87,12 +92,12 @@ def bands(batch: pa.RecordBatch) -> Iterator[Named]:
 
 
 def line_table(texts: DataFrame, with_text: bool) -> DataFrame:
-    """The compared lines: id by content, and either their text or their document and number."""
+    """Lines as ids by content, with the text of the long ones, or with document and number of all that have words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, starts in arrays.slices(batch.column(1)):
-                names, begin, end, owner, number = long_lines(data, starts)
+                names, begin, end, owner, number = named_lines(data, starts, not with_text)
                 if with_text:
                     names, at = np.unique(names, return_index=True)
                     raw = data.tobytes()
@@ -131,8 +136,8 @@ def line_dedup(documents: DataFrame) -> DataFrame:
     """Keep one line of each group of lines that are alike: the first, by doc_id and line.
 
     Lines are alike if they share 80 % of their seven-character shingles with each other or with
-    lines that link them. Lines of fewer than 30 characters stay. Returns the columns of
-    `documents` with `kept_text`, `n_lines` and `n_removed` appended; columns that already have
+    lines that link them; lines of fewer than 30 characters if they are equal, and without letters
+    and digits those stay. Returns the columns of `documents` with `kept_text`, `n_lines` and `n_removed` appended; columns that already have
     these names are replaced. A null text counts as empty: one line, which stays. Rows without a
     doc_id are left out; rows that repeat one lose the same lines.
     """

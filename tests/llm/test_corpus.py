@@ -95,11 +95,11 @@ def test_stages_keep_one_of_repeated_rows(spark, texts):
 
 
 def test_lines(spark):
-    # Made-up lines: a near copy, an exact copy, and a short line that may repeat.
+    # Made-up lines: a near copy, an exact copy, a short line that repeats, and one without words that may.
     line = "the harbour master counts every crate before the evening tide comes in again, and lamps are lit along the whole of the old sea wall"
-    rows = [(1, f"{line}\nshort"), (2, line.replace("evening", "morning") + "\nshort\n" + line), (3, None), (4, "")]
+    rows = [(1, f"{line}\nshort\n}}"), (2, line.replace("evening", "morning") + "\nshort\n}\n" + line), (3, None), (4, "")]
     found = lines.line_dedup(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r.doc_id: (r.kept_text, r.n_removed) for r in found} == {1: (rows[0][1], 0), 2: ("short", 2), 3: ("", 0), 4: ("", 0)}
+    assert {r.doc_id: (r.kept_text, r.n_removed) for r in found} == {1: (rows[0][1], 0), 2: ("}", 3), 3: ("", 0), 4: ("", 0)}
 
 
 def test_variants_of_a_template_line(spark, monkeypatch):
