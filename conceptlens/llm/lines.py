@@ -172,12 +172,15 @@ def line_dedup(documents: DataFrame) -> DataFrame:
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
-    """The documents without lines that nearly repeat an earlier one, as long as text is left."""
+    """The documents without lines that nearly repeat an earlier one, as long as text is left.
+
+    Rows without a doc_id stay as they are.
+    """
     cleaned = line_dedup(documents)
     left = cleaned.where((F.col("n_removed") == 0) | F.col("kept_text").rlike(r"[^\x20\x09-\x0D]")).withColumn("text", F.col("kept_text"))
     if "n_chars" in documents.columns:
         left = left.withColumn("n_chars", F.length("text").cast("long"))
-    return left.select(*(F.col(f"`{c}`") for c in documents.columns))
+    return left.select(*(F.col(f"`{c}`") for c in documents.columns)).unionByName(documents.where("doc_id is null"))
 
 
 def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:

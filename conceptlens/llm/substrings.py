@@ -103,14 +103,15 @@ def substring_dedup(documents: DataFrame, length: int = WINDOW_WORDS) -> DataFra
 def without_repeated_passages(documents: DataFrame) -> DataFrame:
     """The documents with their repeated passages taken out, as long as words are left.
 
-    Documents that lose nothing keep their text as it is, line breaks included.
+    Documents that lose nothing keep their text as it is, line breaks included, and so do rows
+    without a doc_id.
     """
     cleaned = substring_dedup(documents)
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
     left = cleaned.where("n_removed < n_words or n_words = 0").withColumn("text", text)
     if "n_chars" in documents.columns:
         left = left.withColumn("n_chars", F.length("text").cast("long"))
-    return left.select(*(F.col(f"`{c}`") for c in documents.columns))
+    return left.select(*(F.col(f"`{c}`") for c in documents.columns)).unionByName(documents.where("doc_id is null"))
 
 
 def corpus_substrings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,6 +94,13 @@ def test_stages_keep_one_of_repeated_rows(spark, texts):
     assert sorted((r.doc_id, r.text) for r in left.collect()) == sorted(set(rows))
 
 
+def test_stages_keep_rows_without_id(spark, texts):
+    rows = [(None, texts[3]), (None, texts[3]), (1, texts[4])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    for stage in (lines.without_repeated_lines, substrings.without_repeated_passages):
+        assert Counter(map(tuple, stage(table).collect())) == Counter(rows)
+
+
 def test_lines(spark):
     # Made-up lines: a near copy, an exact copy, a short line that repeats, and one without words that may.
     line = "the harbour master counts every crate before the evening tide comes in again, and lamps are lit along the whole of the old sea wall"
