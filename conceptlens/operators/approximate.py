@@ -1,4 +1,4 @@
-"""Approximate decomposition and search for corpora too large for the exact paths.
+"""Approximate decomposition for corpora too large for the exact path.
 
 ``randomized_singular_values``: randomized block Krylov iteration on A^T A.
 Each product with A^T A is two passes over the long-form weights, both plain
@@ -6,40 +6,18 @@ DataFrame joins and aggregations: Y = A X per document, then Z = A^T Y per
 term. Only vocabulary-sized blocks (M x l) come to the driver, where they are
 orthonormalised. A final Rayleigh-Ritz step gives the singular values, which
 never exceed the exact ones.
-
-``clustered_top_docs``: inverted-file search for the unnormalised dot product.
-Documents are mapped to the unit sphere with one extra coordinate so that the
-largest dot product becomes the nearest neighbour (Bachrach et al., "Speeding
-up the Xbox recommender system using a Euclidean transformation for
-inner-product spaces", RecSys 2014), clustered with MLlib k-means, and each
-query is scored exactly against the documents of those clusters only that can
-hold one of its top n, judged by their centre and radius.
 """
 
 from __future__ import annotations
 
-import math
-import sys
-
 import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from conceptlens.operators import latent
-from conceptlens.operators.similarity import top_n_join
 from conceptlens.session import bounded_broadcast
 
-# Clusters searched first, to learn which score a query's nth document reaches at least.
-FIRST_CLUSTERS = 4
-
-# The routing function runs in Python workers; ship this module by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def _block_frame(spark: SparkSession, term_ids: np.ndarray, block: np.ndarray) -> DataFrame:
     schema = T.StructType(
@@ -125,81 +103,3 @@ def randomized_singular_values(
     if sigma.size and sigma[0] > 0:
         sigma = sigma[sigma >= latent.RELATIVE_SIGMA_FLOOR * sigma[0]]
     return sigma
-
-
-def _augmented(vec: str, scale: float) -> F.Column:
-    """Unit vector ``[x / R, sqrt(1 - |x / R|^2)]`` for documents of norm at most R."""
-    scaled = F.transform(F.col(vec), lambda x: x / F.lit(scale))
-    sq = F.aggregate(scaled, F.lit(0.0), lambda acc, x: acc + x * x)
-    return F.concat(scaled, F.array(F.sqrt(F.greatest(F.lit(0.0), F.lit(1.0) - sq))))
-
-
-def _router(query_key: str, centers: np.ndarray, radii: np.ndarray):
-    """Name each query's clusters: the best few if ``least`` is null, else all that may score that much."""
-
-    def route(batches):
-        for pdf in batches:
-            for at in range(0, len(pdf), 256):
-                part = pdf.iloc[at : at + 256]
-                qmat = np.vstack([np.asarray(v, dtype=float) for v in part["qvec"].to_numpy()])
-                scores = qmat @ centers.T
-                reach = scores + np.linalg.norm(qmat, axis=1)[:, None] * radii
-                least = part["least"].to_numpy(dtype=float)[:, None]
-                first = np.argsort(np.argsort(-scores, axis=1, kind="stable"), axis=1) < FIRST_CLUSTERS
-                # A little slack covers rounding.
-                rows, clusters = np.nonzero(np.where(np.isnan(least), first, reach + 1e-9 * (1 + np.abs(reach)) >= least))
-                yield pd.DataFrame({query_key: part[query_key].to_numpy()[rows], "cluster": clusters.astype("int32")})
-
-    return route
-
-
-def clustered_top_docs(
-    queries: DataFrame,
-    docs: DataFrame,
-    *,
-    query_key: str,
-    n_clusters: int | None = None,
-    seed: int = 11,
-    carry: tuple[str, ...] = (),
-) -> DataFrame:
-    """Top-n documents by dot product: ``(query_key, k, rank, doc_id, score)``.
-
-    ``queries``: ``query_key``, ``qvec``, ``n``; ``docs``: ``doc_id``, ``vec``.
-    A first search of each query's best clusters gives a score that its nth
-    document reaches at least; the second one leaves out only clusters whose
-    documents all score less. So no document is missed, at any corpus size.
-    """
-    spark = docs.sparkSession
-    n_docs = docs.count()
-    if n_docs == 0:
-        return top_n_join(queries, docs, query_key=query_key, item_key="doc_id", ks=[], carry=carry)
-    width = len(docs.select("vec").first()["vec"])
-    max_norm = docs.select(F.max(latent.vector_norm("vec"))).first()[0] or 0.0
-    scale = max_norm if max_norm > 0 else 1.0
-    c = n_clusters or max(1, int(math.sqrt(n_docs)))
-    points = docs.select("doc_id", "vec", *carry, array_to_vector(_augmented("vec", scale)).alias("features"))
-    km = KMeans(k=c, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=20).fit(points)
-    assigned = km.transform(points).select("doc_id", "vec", *carry, F.col("cluster").cast("int"))
-
-    # Centres and radii in the documents' own space: one row per cluster.
-    centers = np.array([np.asarray(x)[:width] for x in km.clusterCenters()]) * scale
-    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(centers)], "cluster int, center array<double>")
-    apart = F.aggregate(F.zip_with("vec", "center", lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda t, x: t + x)
-    radii = np.zeros(len(centers))
-    for row in assigned.join(bounded_broadcast(table), "cluster").groupBy("cluster").agg(F.max(F.sqrt(apart)).alias("r")).collect():
-        radii[row["cluster"]] = row["r"]
-
-    key_type = queries.schema[query_key].dataType.simpleString()
-
-    def search(asked: DataFrame) -> DataFrame:
-        routes = asked.select(query_key, "qvec", "least").mapInPandas(
-            _router(query_key, centers, radii), f"{query_key} {key_type}, cluster int"
-        )
-        return top_n_join(
-            queries.join(routes, query_key), assigned, query_key=query_key, item_key="doc_id", ks=[width], carry=carry, group="cluster"
-        )
-
-    found = search(queries.withColumn("least", F.lit(None).cast("double")))
-    reached = found.groupBy(query_key).agg(F.count("*").alias("hits"), F.min("score").alias("low"))
-    least = F.when(F.col("hits") >= F.col("n"), F.col("low")).otherwise(F.lit(float("-inf")))
-    return search(queries.join(reached, query_key, "left").withColumn("least", least))

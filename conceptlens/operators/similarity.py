@@ -1,16 +1,19 @@
 """Exact top-n similarity join between query vectors and item vectors.
 
-Every query needs its n best items out of all items, which is a full scan of
-the item side per query. Emitting every (query, item) pair as a row would cost
-Q x N rows in the shuffle; instead both sides are cut into hash blocks and each
-(query block, item block) pair is scored as one dense matrix product in a
-vectorised pandas function that keeps only each query's local top n. The local
-winners (Q x item blocks x n rows) are then merged with a ``row_number`` window.
-
-Cost: every item row is shipped once per query block and every query once per
-item block, so block sizes bound both the memory of one task and the
-replication. Ties: scores are compared after rounding to 9 decimals, and equal
-rounded scores go to the smaller item key, in the local and global stages alike.
+No (query, item) pair is ever a row. Queries with equal vectors are scored once.
+
+For the plain dot product, a score is at most the product of both lengths. So the longest items, a
+fixed number, are sent to all tasks and scored against every query where it lies. The score of a
+query's nth hit then tells how long another item must be to matter, and most queries end here. If few
+remain, they are sent to the items. More go only to those levels of items, by length, that hold long
+enough ones.
+
+What is compared by levels, and all of a cosine search, is cut into blocks on both sides. Each pair of
+blocks is one dense matrix product that keeps each query's local best; these are merged with a
+window. Block sizes bound the memory of a task; tasks take several pairs, one after another.
+
+Ties: scores are compared after rounding to 9 decimals, and equal rounded scores go to the smaller
+item key, in the local and global stages alike.
 """
 
 from __future__ import annotations
@@ -20,12 +23,14 @@ import sys
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conceptlens.operators.latent import ZERO_NORM
+from conceptlens.operators.latent import ZERO_NORM, vector_norm
+from conceptlens.session import keep
 
 # The block scorer runs in Python workers; shipping this module's code by value
 # means workers need no installed copy of the package.
@@ -34,6 +39,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Rows of the item side per block, and queries per block.
 ITEM_BLOCK_ROWS = 20_000
 QUERY_BLOCK_ROWS = 4_000
+# Items, the longest ones, that every query is scored against first; and levels that the others form by length.
+LONGEST_ROWS = 2_048
+LEVELS = 64
+# Queries that may be sent to all items after that.
+FEW_QUERIES = 2_048
+# Tasks of one join for each core or shuffle partition.
+TASKS_PER_CORE = 8
 # Entries of one score matrix chunk held in memory at once.
 CHUNK_ENTRIES = 1 << 22
 SCORE_DECIMALS = 9
@@ -161,59 +173,28 @@ def _block_scorer(query_key: str, item_key: str, carry: list[str], ks: list[int]
     return score_block
 
 
-def top_n_join(
-    queries: DataFrame,
-    items: DataFrame,
-    *,
-    query_key: str,
-    item_key: str,
-    ks: list[int],
-    metric: str = "dot",
-    carry: tuple[str, ...] = (),
-    group: str | None = None,
-    item_block_rows: int = ITEM_BLOCK_ROWS,
-    query_block_rows: int = QUERY_BLOCK_ROWS,
-) -> DataFrame:
-    """For every query and every k in ``ks``: its best ``n`` items by score on the first k concepts.
-
-    ``queries``: ``query_key``, ``qvec`` (array<double>), ``n`` (int, hits wanted).
-    ``items``: ``item_key``, ``vec`` (array<double>) and the ``carry`` columns.
-    ``metric``: ``"dot"`` (plain dot product) or ``"cosine"`` (vectors are
-    normalised on their first k concepts; zero vectors are skipped on both sides).
-    ``group``: optional column on both sides; a query is then compared only
-    with the items of its groups (it may appear in several). Each group is cut
-    into blocks by its own size, so one large group is spread over many tasks.
+def block_join(
+    queries: DataFrame, items: DataFrame, *, query_key: str, item_key: str, ks: list[int], metric: str = "dot",
+    carry: tuple[str, ...] = (), group: str | None = None, item_block_rows: int = ITEM_BLOCK_ROWS, query_block_rows: int = QUERY_BLOCK_ROWS,
+) -> DataFrame | None:
+    """Each query's best ``n`` items in every block, unranked; None if there is nothing to compare.
 
-    Returns ``query_key, k, rank, item_key, score`` plus ``carry``; ``rank``
-    starts at 1. Queries with no candidate have no rows.
+    ``group``: optional column on both sides; a query is then compared only with the items of its
+    groups (it may appear in several). Each group is cut into blocks by its own size, so one large
+    group is spread over many tasks.
     """
-    if metric not in ("dot", "cosine"):
-        raise ValueError(f"unknown metric {metric!r}")
     spark = queries.sparkSession
     g = group or "_group"
     gcol = F.col(group).cast("int") if group else F.lit(0)
-    q = queries.select(query_key, "qvec", F.col("n").cast("int").alias("n"), gcol.alias(g)).where(
-        F.col("qvec").isNotNull() & (F.col("n") > 0)
-    ).persist()
-    d = items.select(item_key, "vec", *carry, gcol.alias(g)).where(F.col("vec").isNotNull())
-    schema_fields = [
-        q.schema[query_key],
-        T.StructField("k", T.IntegerType()),
-        d.schema[item_key],
-        T.StructField("score", T.DoubleType()),
-        T.StructField("score_key", T.DoubleType()),
-        T.StructField("n", T.IntegerType()),
-    ] + [d.schema[c] for c in carry]
-    out_schema = T.StructType(schema_fields)
-    result_cols = [query_key, "k", F.col("rank").cast("int").alias("rank"), item_key, "score", *carry]
+    q = keep(queries.select(query_key, "qvec", "n", gcol.alias(g)))
+    d = items.select(item_key, "vec", *carry, gcol.alias(g))
 
     # Block plan per group (one row per group: bounded by the number of groups).
     q_sizes = {r[g]: r["c"] for r in q.groupBy(g).agg(F.count(F.lit(1)).alias("c")).collect()}
     d_sizes = {r[g]: r["c"] for r in d.groupBy(g).agg(F.count(F.lit(1)).alias("c")).collect()}
     live = sorted(set(q_sizes) & set(d_sizes))
     if not live or not ks:
-        empty = spark.createDataFrame([], out_schema).withColumn("rank", F.lit(1))
-        return empty.select(*result_cols)
+        return None
     parallelism = spark.sparkContext.defaultParallelism
     plan = []
     for key in live:
@@ -223,7 +204,8 @@ def top_n_join(
             ib = max(ib, min(parallelism, n_items))
         qb = max(1, math.ceil(q_sizes[key] / query_block_rows))
         plan.append((int(key), int(ib), int(qb)))
-    n_tasks = sum(ib * qb for _, ib, qb in plan)
+    most = TASKS_PER_CORE * max(parallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_tasks = min(most, sum(ib * qb for _, ib, qb in plan))
     plan_df = F.broadcast(spark.createDataFrame(plan, f"{g} int, ib int, qb_n int"))
 
     qx = q.join(plan_df, g).select(
@@ -236,16 +218,192 @@ def top_n_join(
         F.explode(F.sequence(F.lit(0), F.col("qb_n") - 1).cast("array<int>")).alias("qb"),
         F.pmod(F.xxhash64(item_key), F.col("ib")).cast("int").alias("db"),
     )
-    # Explicit partition counts keep one task per block pair (AQE would merge
-    # these small-but-CPU-heavy partitions otherwise).
+    # Explicit partition counts keep these small but costly partitions apart; AQE would merge them.
     keys = [g, "qb", "db"]
     qx = qx.repartition(n_tasks, *keys)
     dx = dx.repartition(n_tasks, *keys)
+    out_schema = T.StructType(
+        [
+            q.schema[query_key], T.StructField("k", T.IntegerType()), d.schema[item_key], T.StructField("score", T.DoubleType()),
+            T.StructField("score_key", T.DoubleType()), T.StructField("n", T.IntegerType()), *[d.schema[c] for c in carry],
+        ]
+    )
     scorer = _block_scorer(query_key, item_key, list(carry), sorted(set(ks)), metric, out_schema)
-    local = qx.groupBy(*keys).cogroup(dx.groupBy(*keys)).applyInPandas(scorer, out_schema)
-    # The same query may meet the same item in several groups only if the
-    # item is in several groups; keep one copy per item before ranking.
+    return qx.groupBy(*keys).cogroup(dx.groupBy(*keys)).applyInPandas(scorer, out_schema)
+
+
+def _longest_scorer(longest: pa.Table, ks: list[int], names: list[str]):
+    """Score queries (key, qvec, n) against the longest items, and say how long others must be to matter."""
+    vectors = _stack(longest.column("vec").to_pandas(), max(ks))
+    ids = longest.column(0).to_numpy()
+
+    def run(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, max(1, CHUNK_ENTRIES // len(ids))):
+                part = batch.slice(at, max(1, CHUNK_ENTRIES // len(ids)))
+                asked = _stack(part.column(1).to_pandas(), max(ks))
+                ns = part.column(2).to_numpy()
+                least = np.full(len(ns), np.inf)
+                found = []
+                for k in ks:
+                    scores = asked[:, :k] @ vectors[:, :k].T
+                    rows, cols = _local_top(scores, ids, ns)
+                    got = scores[rows, cols]
+                    found.append((rows, np.full(len(rows), k), cols, got))
+                    # The last hit's score, less what rounding may hide, over the query's length.
+                    last = np.full(len(ns), -np.inf)
+                    full = np.bincount(rows, minlength=len(ns)) >= ns
+                    last[rows] = got
+                    last = np.where(full, last - 2 * 10.0**-SCORE_DECIMALS - 1e-12 * abs(last), -np.inf)
+                    size = np.linalg.norm(asked[:, :k], axis=1)
+                    least = np.minimum(least, np.where(size > 0, last / np.where(size > 0, size, 1), -np.inf))
+                rows, kept, cols, got = (np.concatenate(x) for x in zip(*found))
+                order = np.argsort(rows, kind="stable")
+                hits = longest.drop(["vec"]).take(pa.array(cols[order])).combine_chunks()
+                # Hits come by query and k, best first.
+                pair = rows[order] * (max(ks) + 1) + kept[order]
+                first = np.searchsorted(pair, pair)
+                columns = [pa.array(kept[order], pa.int32()), pa.array(np.arange(len(pair)) - first + 1, pa.int32()), hits.column(0).combine_chunks(),
+                           pa.array(got[order]), pa.array(np.round(got[order], SCORE_DECIMALS)), *[hits.column(i).combine_chunks() for i in range(1, hits.num_columns)]]
+                ends = np.append(0, np.cumsum(np.bincount(rows, minlength=len(ns))))
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, names))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(least), lists], [*part.schema.names, "least", "hits"])
+
+    return run
+
+
+def levels_of(length: F.Column, uppers: list[float]) -> F.Column:
+    """How many levels hold items of at least this length, by the greatest length in each, descending."""
+    return F.size(F.filter(F.array(*[F.lit(u) for u in uppers]), lambda upper: upper >= length))
+
+
+def _few_scorer(asked: pa.Table, ks: list[int], item_key: str, carry: list[str]):
+    """Score a few queries (key, qvec, n) against each batch of items and keep their best there."""
+    vectors = _stack(asked.column("qvec").to_pandas(), max(ks))
+    ns = asked.column("n").to_numpy()
+
+    def run(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, max(1, CHUNK_ENTRIES // len(ns))):
+                part = pa.Table.from_batches([batch.slice(at, max(1, CHUNK_ENTRIES // len(ns)))])
+                items = _stack(part.column("vec").to_pandas(), max(ks))
+                for k in ks:
+                    scores = vectors[:, :k] @ items[:, :k].T
+                    rows, cols = _local_top(scores, part.column(item_key).to_numpy(), ns)
+                    got, hits, query = scores[rows, cols], part.take(pa.array(cols)), asked.take(pa.array(rows))
+                    columns = {
+                        "vector": query.column("vector"), "k": pa.array(np.full(len(rows), k), pa.int32()), item_key: hits.column(item_key),
+                        "score": pa.array(got), "score_key": pa.array(np.round(got, SCORE_DECIMALS)), "n": query.column("n"),
+                    }
+                    yield from pa.table(columns | {c: hits.column(c) for c in carry}).combine_chunks().to_batches()
+
+    return run
+
+
+def search_longest(queries: DataFrame, items: DataFrame, item_key: str, ks: list[int], carry: tuple[str, ...], rows: int):
+    """Search the longest items for every query (vector, qvec, n).
+
+    Returns the queries with their ``hits`` so far and the length ``least`` that another item needs to
+    matter, the length that no other item exceeds, and the other items with their ``length``.
+    """
+    sized = items.withColumn("length", vector_norm("vec"))
+    longest = sized.orderBy(F.desc("length"), item_key).limit(rows).toArrow()
+    if not longest.num_rows:
+        return None, 0.0, sized
+    scorer = _longest_scorer(longest.drop(["length"]), ks, ["k", "rank", item_key, "score", "score_key", *carry])
+    hit = T.StructType().add("k", "integer").add("rank", "integer").add(items.schema[item_key]).add("score", "double").add("score_key", "double")
+    for c in carry:
+        hit = hit.add(items.schema[c])
+    schema = T.StructType(queries.select("vector", "qvec", "n").schema.fields).add("least", "double").add("hits", T.ArrayType(hit))
+    scored = keep(queries.select("vector", "qvec", "n").mapInArrow(scorer, schema))
+    bound, last = (F.lit(longest.column(c)[-1].as_py()) for c in ("length", item_key))
+    others = sized.where((F.col("length") < bound) | ((F.col("length") == bound) & (F.col(item_key) > last)))
+    return scored, longest.column("length")[-1].as_py() if longest.num_rows == rows else -1.0, others
+
+
+def search_others(left: DataFrame, others: DataFrame, bound: float, item_key: str, ks: list[int], carry: tuple[str, ...], **blocks: int) -> DataFrame | None:
+    """Compare the queries that are left with the items that are long enough for them.
+
+    A few queries go to all items. More are compared with levels of items, by length, in blocks.
+    """
+    few = left.select("vector", "qvec", "n", "least").limit(FEW_QUERIES + 1).toArrow()
+    if not few.num_rows:
+        return None
+    if few.num_rows <= FEW_QUERIES:
+        shortest = min(few.column("least").to_pylist())
+        schema = T.StructType([left.schema["vector"], T.StructField("k", T.IntegerType()), others.schema[item_key]])
+        schema = schema.add("score", "double").add("score_key", "double").add(left.schema["n"])
+        for c in carry:
+            schema = schema.add(others.schema[c])
+        return others.where(F.col("length") >= shortest).drop("length").mapInArrow(_few_scorer(few, ks, item_key, list(carry)), schema)
+    uppers = others.select(F.percentile_approx("length", [1 - i / LEVELS for i in range(LEVELS)], 1000)).first()[0]
+    if not uppers:
+        return None
+    uppers = sorted({bound, *uppers}, reverse=True)
+    left = left.select("vector", "qvec", "n", F.explode(F.sequence(F.lit(1), levels_of(F.col("least"), uppers))).alias("level"))
+    others = others.withColumn("level", levels_of(F.col("length"), uppers))
+    return block_join(left, others, query_key="vector", item_key=item_key, ks=ks, carry=carry, group="level", **blocks)
+
+
+def top_n_join(
+    queries: DataFrame,
+    items: DataFrame,
+    *,
+    query_key: str,
+    item_key: str,
+    ks: list[int],
+    metric: str = "dot",
+    carry: tuple[str, ...] = (),
+    item_block_rows: int = ITEM_BLOCK_ROWS,
+    query_block_rows: int = QUERY_BLOCK_ROWS,
+    longest_rows: int = LONGEST_ROWS,
+) -> DataFrame:
+    """For every query and every k in ``ks``: its best ``n`` items by score on the first k concepts.
+
+    ``queries``: ``query_key``, ``qvec`` (array<double>), ``n`` (int, hits wanted).
+    ``items``: ``item_key``, ``vec`` (array<double>) and the ``carry`` columns.
+    ``metric``: ``"dot"`` (plain dot product) or ``"cosine"`` (vectors are
+    normalised on their first k concepts; zero vectors are skipped on both sides).
+
+    Returns ``query_key, k, rank, item_key, score`` plus ``carry``; ``rank``
+    starts at 1. Queries with no candidate have no rows.
+    """
+    if metric not in ("dot", "cosine"):
+        raise ValueError(f"unknown metric {metric!r}")
+    ks = sorted(set(ks))
+    asked = queries.select(query_key, "qvec", F.col("n").cast("int").alias("n")).where(F.col("qvec").isNotNull() & (F.col("n") > 0))
+    # Equal vectors share a name of 128 bits.
+    named = asked.withColumn("vector", F.concat_ws(" ", F.xxhash64("qvec"), F.xxhash64(F.lit(1), "qvec")))
+    distinct = keep(named.groupBy("vector").agg(F.first("qvec").alias("qvec"), F.max("n").alias("n")))
+    d = items.select(item_key, "vec", *carry).where(F.col("vec").isNotNull())
+
+    columns = ["vector", "k", item_key, "score", "score_key", "n", *carry]
+    blocks = {"item_block_rows": item_block_rows, "query_block_rows": query_block_rows}
+    ranked = None
+    if metric == "cosine":
+        local = block_join(distinct, d, query_key="vector", item_key=item_key, ks=ks, metric=metric, carry=carry, **blocks)
+    else:
+        scored, bound, others = search_longest(distinct, d, item_key, ks, carry, longest_rows) if ks else (None, 0.0, d)
+        local = None
+        if scored is not None:
+            hits = scored.select("vector", "n", "least", F.explode("hits").alias("hit")).select("vector", "n", "least", "hit.*")
+            ranked = hits.where(F.col("least") > bound)
+            far = search_others(scored.where(F.col("least") <= bound), others, bound, item_key, ks, carry, **blocks)
+            near = hits.where(F.col("least") <= bound).select(*columns)
+            local = near if far is None else near.union(far.select(*columns))
+    best = ["vector", "k", "rank", item_key, "score", *carry]
+    parts = [p.select(*best) for p in (ranked, None if local is None else rank_hits(local, "vector", item_key)) if p is not None]
+    if not parts:
+        fields = [asked.schema[query_key], T.StructField("k", T.IntegerType()), T.StructField("rank", T.IntegerType()), items.schema[item_key]]
+        fields += [T.StructField("score", T.DoubleType()), *[items.schema[c] for c in carry]]
+        return queries.sparkSession.createDataFrame([], T.StructType(fields))
+    found = parts[0] if len(parts) == 1 else parts[0].union(parts[1])
+    return named.select(query_key, "n", "vector").join(found, "vector").where(F.col("rank") <= F.col("n")).select(
+        query_key, "k", "rank", item_key, "score", *carry
+    )
+
+
+def rank_hits(local: DataFrame, query_key: str, item_key: str) -> DataFrame:
+    """The best ``n`` of each query's hits, ranked from 1."""
     w = Window.partitionBy(query_key, "k").orderBy(F.desc("score_key"), F.asc(item_key))
-    ranked = local.dropDuplicates([query_key, "k", item_key]) if group else local
-    ranked = ranked.withColumn("rank", F.row_number().over(w))
-    return ranked.where(F.col("rank") <= F.col("n")).select(*result_cols)
+    return local.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= F.col("n"))

@@ -3,7 +3,7 @@ corpus and the fitted model, memoised per session and input folder.
 
 Fitting the model costs one SVD; every search, classification and tuning query
 of a session reuses the same fitted model for the same input files (the key
-includes the files' modification times, so changed inputs refit).
+includes the files' lengths and times, so changed inputs refit).
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conceptlens.operators import cleaning, weighting
+from conceptlens.operators.index import SearchIndex
+from conceptlens.plans import output
 from conceptlens.plans.model import DEFAULT_K, LsaModel
 from conceptlens.session import cut_lineage
 from conceptlens.sources import lines, tables
@@ -22,18 +24,19 @@ TOPIC = "sara"
 OTHER = "normal"
 
 _MODELS: dict[tuple, LsaModel] = {}
+_INDEXES: dict[LsaModel, str] = {}
 _RAW_MODELS: dict[tuple, tuple[LsaModel, DataFrame]] = {}
 
 
-def _stamp(data_dir: str, names: tuple[str, ...]) -> tuple:
-    out = []
-    for n in names:
-        p = tables.table_path(data_dir, n)
-        try:
-            out.append(os.stat(p).st_mtime_ns)
-        except OSError:
-            out.append(None)
-    return tuple(out)
+def _stamp(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> tuple:
+    """Names, lengths and times of the tables' files, which change with the input on any file system."""
+    found = []
+    for name in names:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(tables.table_path(data_dir, name))
+        # Only the listing is read, as no file's content is asked for.
+        seen = files.select(F.xxhash64("path", "length", "modificationTime").alias("file"))
+        found.append(tuple(seen.agg(F.count("*"), F.sum(F.col("file").cast("decimal(38,0)"))).first()))
+    return tuple(found)
 
 
 def _session_key(spark: SparkSession) -> str:
@@ -57,7 +60,7 @@ def test_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def fitted_model(spark: SparkSession, data_dir: str, k: int = DEFAULT_K,
                  vocab_size: int = weighting.DEFAULT_VOCAB_SIZE) -> LsaModel:
     """The model fitted on the training documents of ``token_lines`` (memoised)."""
-    key = ("token_lines", _session_key(spark), os.path.abspath(data_dir), _stamp(data_dir, ("token_lines",)), k, vocab_size)
+    key = ("token_lines", _session_key(spark), os.path.abspath(data_dir), _stamp(spark, data_dir, ("token_lines",)), k, vocab_size)
     model = _MODELS.get(key)
     if model is None:
         model = LsaModel.fit(train_docs(spark, data_dir), k=k, vocab_size=vocab_size)
@@ -65,6 +68,16 @@ def fitted_model(spark: SparkSession, data_dir: str, k: int = DEFAULT_K,
     return model
 
 
+def search_index(spark: SparkSession, data_dir: str) -> SearchIndex:
+    """The stored search index over the fitted model's documents, built at its first use in a session."""
+    model = fitted_model(spark, data_dir)
+    if model not in _INDEXES:
+        path = output.call_dir(spark, "search_index", data_dir)
+        SearchIndex.build(model.doc_vectors).save(path)
+        _INDEXES[model] = path
+    return SearchIndex.load(spark, _INDEXES[model])
+
+
 def resources(spark: SparkSession, data_dir: str):
     """Stop set, root dictionary and lemma table."""
     stop = lines.read_stopwords(tables.stop_words(spark, data_dir))
@@ -102,7 +115,7 @@ def cleaned_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     raw-comment job of a session reads this copy instead of cleaning again.
     """
     names = ("comment_lines", "stop_words", "root_words", "lemma_forms")
-    key = (_session_key(spark), os.path.abspath(data_dir), _stamp(data_dir, names))
+    key = (_session_key(spark), os.path.abspath(data_dir), _stamp(spark, data_dir, names))
     hit = _CLEANED.get(key)
     if hit is None:
         stop, roots, lemma_forms = resources(spark, data_dir)
@@ -118,7 +131,7 @@ def fitted_raw_model(spark: SparkSession, data_dir: str, k: int = DEFAULT_K,
                      vocab_size: int = weighting.DEFAULT_VOCAB_SIZE) -> tuple[LsaModel, DataFrame]:
     """Model fitted on cleaned raw training comments, and the cleaned corpus (memoised)."""
     names = ("comment_lines", "stop_words", "root_words", "lemma_forms")
-    key = ("comment_lines", _session_key(spark), os.path.abspath(data_dir), _stamp(data_dir, names), k, vocab_size)
+    key = ("comment_lines", _session_key(spark), os.path.abspath(data_dir), _stamp(spark, data_dir, names), k, vocab_size)
     hit = _RAW_MODELS.get(key)
     if hit is None:
         cleaned = cleaned_comments(spark, data_dir).select("doc_id", "label", "split", "terms")

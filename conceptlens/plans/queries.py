@@ -262,13 +262,12 @@ def top_docs_for_query_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_docs_for_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Free-text search restricted to the best-matching document clusters."""
+    """Free-text search that reads only the document clusters which may hold a hit, from a stored index."""
     m = corpus.fitted_model(spark, data_dir)
     reqs = _term_requests(spark, data_dir)
     qv = search.fold_in(search.query_vectors(reqs, m.vocabulary, "request_id"), m, "request_id")
     queries = qv.join(reqs.select("request_id", "n"), "request_id")
-    hits = approximate.clustered_top_docs(queries, m.doc_vectors, query_key="request_id")
-    return hits.select("request_id", "rank", "doc_id", "score")
+    return corpus.search_index(spark, data_dir).search(queries, "request_id")
 
 
 def _single_term_requests(spark, data_dir):

@@ -6,11 +6,19 @@ except the row counts used to decide whether a side is small enough to broadcast
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Rows above which a lookup table is joined by shuffle instead of broadcast.
+# Rows and estimated bytes above which a lookup table is joined by shuffle instead of broadcast.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 256 << 20
+
+_KEPT: ContextVar[list[DataFrame] | None] = ContextVar("kept", default=None)
 
 
 def local_session(app_name: str = "conceptlens", cores: int = 8, memory: str = "16g") -> SparkSession:
@@ -65,14 +73,56 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return out
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
+def keep(df: DataFrame) -> DataFrame:
+    """Cache ``df`` until the enclosing ``caches_released`` block ends, or for the session without one."""
+    df = df.persist()
+    kept = _KEPT.get()
+    if kept is not None:
+        kept.append(df)
+    return df
+
 
-    The frame is persisted first, so the rows counted are the rows joined and
-    the side is computed once. Beyond the bound the frame is returned unmarked
+@contextmanager
+def caches_released() -> Iterator[None]:
+    """Release at the end of the block what the library cached inside it.
+
+    For jobs that repeat in one session, such as the batches of a stream. The block has to contain
+    the write; a frame used later is computed again.
+    """
+    token = _KEPT.set([])
+    try:
+        yield
+    finally:
+        for df in _KEPT.get():
+            df.unpersist()
+        _KEPT.reset(token)
+
+
+def estimated_bytes(value: Column, kind: T.DataType) -> Column:
+    """About how much room a value takes in memory."""
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        size = F.octet_length(value) + F.lit(16)
+    elif isinstance(kind, T.ArrayType):
+        if isinstance(kind.elementType, (T.StringType, T.BinaryType, T.ArrayType, T.StructType)):
+            size = F.aggregate(value, F.lit(16).cast("long"), lambda total, x: total + estimated_bytes(x, kind.elementType))
+        else:
+            size = F.size(value) * F.lit(8) + F.lit(16)
+    elif isinstance(kind, T.StructType):
+        size = sum((estimated_bytes(value[f.name], f.dataType) for f in kind.fields), F.lit(8))
+    else:
+        size = F.lit(8)
+    return F.coalesce(size, F.lit(8)).cast("long")
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only when it is small enough, by rows and by estimated bytes.
+
+    The frame is cached first, so the rows measured are the rows joined and
+    the side is computed once. Beyond the bounds the frame is returned unmarked
     and the join falls back to a shuffle, where AQE may still choose a
     broadcast from runtime statistics.
     """
-    df = df.persist()
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    df = keep(df)
+    size = sum((estimated_bytes(F.col(f"`{f.name}`"), f.dataType) for f in df.schema.fields), F.lit(0))
+    n, held = df.select(size.alias("size")).limit(max_rows + 1).agg(F.count("*"), F.sum("size")).first()
+    return F.broadcast(df) if n <= max_rows and (held or 0) <= max_bytes else df

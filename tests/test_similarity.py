@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from conceptlens.operators import approximate
+from conceptlens.operators import approximate, similarity
+from conceptlens.operators.index import SearchIndex
 from conceptlens.operators.similarity import top_n_join
 
 
@@ -83,7 +85,7 @@ def test_clustered_search_recall_and_exact_scores(spark):
     qv, dv, q, d = _frames(spark, rng, 40, 2500, 5)
     ns = [1 + i % 7 for i in range(40)]
     exp = _brute(qv, dv, ns, 5, "dot")
-    got = approximate.clustered_top_docs(q, d.withColumnRenamed("did", "doc_id"), query_key="qid").collect()
+    got = SearchIndex.build(d.withColumnRenamed("did", "doc_id")).search(q, "qid").collect()
     found = {}
     for r in got:
         found.setdefault(r.qid, {})[r.doc_id] = r.score
@@ -105,7 +107,60 @@ def test_clustered_search_misses_nothing(spark, n_docs):
     asked = rng.standard_normal((6, 4))
     docs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vecs)], "doc_id long, vec array<double>")
     queries = spark.createDataFrame([(i, v.tolist(), 7) for i, v in enumerate(asked)], "request_id long, qvec array<double>, n int")
-    hits = approximate.clustered_top_docs(queries, docs, query_key="request_id").collect()
+    hits = SearchIndex.build(docs).search(queries, "request_id").collect()
     for i, scores in enumerate(asked @ vecs.T):
         mine = [r.doc_id for r in sorted(hits, key=lambda r: r["rank"]) if r.request_id == i]
         assert mine == np.argsort(-scores)[:7].tolist()
+
+
+@pytest.mark.parametrize("few", [0, 1000])
+@pytest.mark.parametrize("longest_rows", [1, 20, 60])
+def test_long_items_first(spark, monkeypatch, longest_rows, few):
+    """Items of different lengths: all hits are found, and short items are compared with few queries."""
+    monkeypatch.setattr(similarity, "FEW_QUERIES", few)
+    rng = np.random.default_rng(9)
+    qv, dv = rng.standard_normal((50, 6)), rng.standard_normal((400, 6)) * np.exp(rng.uniform(-5, 2, (400, 1)))
+    qv[10:20] = qv[0]  # requests that repeat
+    qv[20] = 0.0  # ties with all items
+    ns = [1 + i % 7 for i in range(50)]
+    q = spark.createDataFrame([(i, v.tolist(), n) for i, (v, n) in enumerate(zip(qv, ns))], "qid long, qvec array<double>, n int")
+    d = spark.createDataFrame([(1000 + i, v.tolist()) for i, v in enumerate(dv)], "did long, vec array<double>")
+    got = top_n_join(q, d, query_key="qid", item_key="did", ks=[4, 6], longest_rows=longest_rows, item_block_rows=50).collect()
+    for k in (4, 6):
+        for i, hits in _brute(qv, dv, ns, k, "dot").items():
+            mine = sorted((r for r in got if r.qid == i and r.k == k), key=lambda r: r["rank"])
+            assert [r.did for r in mine] == [h[0] for h in hits]
+
+    named = q.where("qid != 20").select(F.col("qid").cast("string").alias("vector"), "qvec", "n")
+    scored, bound, others = similarity.search_longest(named, d, "did", [6], (), longest_rows)
+    compared = scored.where(F.col("least") <= bound).join(others, F.col("length") >= F.col("least")).count()
+    # One long item can't tell what the seventh hit of a query scores.
+    assert compared < {1: 1, 20: 0.3, 60: 0.05}[longest_rows] * 49 * 400
+
+
+def test_stored_index_reads_only_needed_clusters(spark, tmp_path, monkeypatch):
+    rng = np.random.default_rng(4)
+    centers = rng.standard_normal((12, 5)) * 10
+    dv = np.vstack([c + rng.standard_normal((60, 5)) * 0.1 for c in centers])
+    docs = spark.createDataFrame([(i, "x", v.tolist()) for i, v in enumerate(dv)], "doc_id long, label string, vec array<double>")
+    SearchIndex.build(docs, 12).save(str(tmp_path / "index"))
+
+    monkeypatch.setattr("conceptlens.operators.index.KMeans", None)  # loading and searching fit nothing
+    index = SearchIndex.load(spark, str(tmp_path / "index"))
+    read = []
+    whole = SearchIndex.of_clusters
+    monkeypatch.setattr(SearchIndex, "of_clusters", lambda self, wanted: read.append(whole(self, wanted)) or read[-1])
+    asked = spark.createDataFrame([(1, centers[3].tolist(), 9), (2, centers[3].tolist(), 3)], "rid long, qvec array<double>, n int")
+    hits = index.search(asked, "rid", carry=("label",)).collect()
+    for rid, n in ((1, 9), (2, 3)):
+        mine = [r.doc_id for r in sorted(hits, key=lambda r: r["rank"]) if r.rid == rid]
+        assert mine == np.argsort(-(dv @ centers[3]))[:n].tolist()
+    files = {row[0] for part in read for row in part.select(F.input_file_name()).distinct().collect()}
+    assert 0 < len({f.split("cluster=")[1].split("/")[0] for f in files}) < 12
+
+
+def test_empty_index(spark, tmp_path):
+    docs = spark.createDataFrame([], "doc_id long, vec array<double>")
+    SearchIndex.build(docs).save(str(tmp_path / "index"))
+    asked = spark.createDataFrame([(1, [1.0], 9)], "rid long, qvec array<double>, n int")
+    assert SearchIndex.load(spark, str(tmp_path / "index")).search(asked, "rid").count() == 0
