@@ -131,8 +131,3 @@ def normalized(vec: str) -> F.Column:
     """The unit vector in the direction of ``vec``; null when its length is below ZERO_NORM."""
     norm = vector_norm(vec)
     return F.when(norm >= F.lit(ZERO_NORM), F.transform(F.col(vec), lambda x: x / norm))
-
-
-def prefix(vec: str, k: int) -> F.Column:
-    """The first k concepts of a concept-space vector."""
-    return F.slice(F.col(vec), 1, k)

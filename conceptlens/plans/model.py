@@ -90,6 +90,12 @@ class LsaModel:
         model._decomposition = values, term_vectors, doc_vectors
         return model
 
+    def with_documents(self, doc_vectors: DataFrame) -> "LsaModel":
+        """The same vocabulary and concepts with other documents (doc_id, label, vec) to search."""
+        model = LsaModel(None, doc_vectors.count(), self.vocabulary, None, self.requested_k, [])
+        model._decomposition = self.sigma, self.term_vectors, doc_vectors
+        return model
+
     @cached_property
     def _decomposition(self) -> tuple[list[float], DataFrame, DataFrame]:
         spark: SparkSession = self.documents.sparkSession

@@ -20,6 +20,7 @@ from conceptlens.operators import approximate, classify, cleaning, latent, searc
 from conceptlens.plans import corpus, output
 from conceptlens.plans.corpus import OTHER, TOPIC
 from conceptlens.plans.model import DEFAULT_K, LsaModel
+from conceptlens.plans.store import ModelStore, extend_published
 from conceptlens.session import bounded_broadcast
 from conceptlens.sources import lines, tables
 
@@ -521,6 +522,54 @@ def monitor_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify.precision_recall(counts).select("month", n_lines, "tp", "fp", "fn", "tn", "precision", "recall")
 
 
+def _store_with_model(spark: SparkSession, data_dir: str) -> ModelStore:
+    """A new store in which the model of the cleaned lines is published."""
+    store = ModelStore(spark, output.call_dir(spark, "model_store", data_dir))
+    store.publish(store.add(corpus.fitted_model(spark, data_dir)))
+    return store
+
+
+def _new_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned raw training comments as documents (doc_id, label, terms)."""
+    cleaned = corpus.cleaned_comments(spark, data_dir).where(F.col("split") == F.lit("train"))
+    return weighting.drop_short_docs(cleaned.select("doc_id", "label", "terms"))
+
+
+def extend_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the raw training comments to the stored model's documents without refitting.
+
+    Returns all documents that searches and classification use from then on.
+    """
+    model = extend_published(_store_with_model(spark, data_dir), _new_documents(spark, data_dir))
+    return model.doc_vectors.select("doc_id", "label", "vec")
+
+
+def retrain_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit with the raw training comments as well and publish the new model if its recall is higher.
+
+    Both models classify the held-out raw comments. Returns the counts of each and which one is published.
+    """
+    store = _store_with_model(spark, data_dir)
+    new = _new_documents(spark, data_dir)
+    old = corpus.train_docs(spark, data_dir).join(new.select("doc_id"), "doc_id", "left_anti")
+    names = {"stored": store.published(), "candidate": store.add(LsaModel.fit(old.unionByName(new)))}
+    test = corpus.cleaned_comments(spark, data_dir).where(F.col("split") == F.lit("test"))
+    test = test.select(F.col("doc_id").alias("line_id"), "label", "thread_id", "terms")
+    results = {}
+    for name, stored in names.items():
+        model = store.load(stored)
+        found = score_lines(model, test).join(test.select("line_id", "label"), "line_id")
+        counted = classify.precision_recall(classify.confusion_counts(found, None, TOPIC)).first()
+        results[name] = (name, model.n_docs, *[counted[c] for c in ("tp", "fp", "fn", "tn", "precision", "recall")])
+    best = "candidate" if (results["candidate"][-1] or 0.0) > (results["stored"][-1] or 0.0) else "stored"
+    if best == "candidate":
+        store.publish(names[best])
+    rows = [(*row, name == best) for name, row in results.items()]
+    return spark.createDataFrame(
+        rows, "model string, n_docs long, tp long, fp long, fn long, tn long, precision double, recall double, published boolean"
+    )
+
+
 def word_contributions(model: LsaModel, cleaned: DataFrame, neighbours: DataFrame) -> DataFrame:
     """What each known word of a line adds to the summed score of its neighbours of the topic class.
 

@@ -4,7 +4,9 @@ and the writer for cleaned line files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conceptlens.functions.text import split_terms
@@ -20,12 +22,17 @@ def read_labeled_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def union_corpora(*corpora: DataFrame) -> DataFrame:
-    """Bag union of labelled corpora; duplicates stay."""
-    out = corpora[0]
-    for c in corpora[1:]:
-        out = out.unionByName(c)
-    return out
+def read_class_files(spark: SparkSession, files: dict[tuple[str, str], str]) -> DataFrame:
+    """Lines of plain UTF-8 text as a labelled corpus (label, split, line).
+
+    ``files`` gives the file or folder of each label and split. A line ends at a line feed, a carriage
+    return or both; blank lines are rows.
+    """
+    parts = [
+        spark.read.text(path).select(F.lit(label).alias("label"), F.lit(split).alias("split"), F.col("value").alias("line"))
+        for (label, split), path in files.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_stopwords(words: DataFrame, column: str = "word") -> DataFrame:
@@ -45,11 +52,6 @@ def read_dictionary(lines: DataFrame, column: str = "line") -> DataFrame:
     )
 
 
-def join_terms(terms: str = "terms"):
-    """Terms joined by one blank; an empty list gives the empty line."""
-    return F.array_join(F.col(terms), " ")
-
-
 def token_lines_round_trip(lines: DataFrame) -> DataFrame:
     """Split each cleaned line into terms and join them again with one blank."""
     return lines.select("line_id", "label", "split", F.array_join(split_terms("text"), " ").alias("text"))

@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from conceptlens.operators import cleaning
 from conceptlens.plans import corpus, output
 from conceptlens.plans.model import LsaModel
+from conceptlens.plans.store import ModelStore
+from conceptlens.session import caches_released
 from conceptlens.sources import tables
 
 
@@ -73,7 +75,8 @@ def insert_new_lines(target: str, transform: Callable[[DataFrame], DataFrame]):
         seen = _existing_ids(spark, target)
         if seen is not None:
             fresh = fresh.join(seen, "line_id", "left_anti")
-        transform(fresh).write.mode("append").parquet(target)
+        with caches_released():
+            transform(fresh).write.mode("append").parquet(target)
 
     return handle
 
@@ -124,10 +127,23 @@ def clean_comment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table).select("line_id", "label", "split", "line_no", "text")
 
 
+def lasting_model(spark: SparkSession, folder: str, fit: Callable[[], LsaModel]) -> LsaModel:
+    """The model that a stream keeps beside its progress, fitted and stored when it first starts.
+
+    So a stream that goes on after a stop scores by the same model as before, whatever its training
+    lines have become.
+    """
+    store = ModelStore(spark, folder)
+    if store.published() is None:
+        store.publish(store.add(fit()))
+    return store.load()
+
+
 def score_comment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify arriving raw comments with the model fitted on the cleaned lines."""
-    model = corpus.fitted_model(spark, data_dir).decomposed()
+    """Classify arriving raw comments with the model fitted on the cleaned lines before the stream first started."""
     table, progress = _paths(spark, "score_comment_stream", data_dir)
+    kept = output.job_dir(spark, "score_comment_stream", data_dir) + "/model"
+    model = lasting_model(spark, kept, lambda: corpus.fitted_model(spark, data_dir))
     stream = comment_stream(spark, *_table_source(data_dir))
     run_until_caught_up(stream, insert_new_lines(table, scorer(model, *corpus.resources(spark, data_dir))), progress)
     return spark.read.parquet(table).select("line_id", "thread_id", "prediction_score", "predicted_label")
