@@ -11,7 +11,6 @@ search jobs also read ``search_requests``.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -205,8 +204,7 @@ def build_lsa_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_truncated_svd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leading singular values by randomized subspace iteration (a few passes over A)."""
     m = corpus.fitted_model(spark, data_dir)
-    term_ids = np.array([r["term_id"] for r in m.vocabulary.select("term_id").orderBy("term_id").collect()])
-    sigma = approximate.randomized_singular_values(m.weights, term_ids, m.n_docs, DEFAULT_K)
+    sigma = approximate.randomized_singular_values(m.weights, m.n_terms, m.n_docs, DEFAULT_K)
     rows = [(i, float(s)) for i, s in enumerate(sigma)]
     return spark.createDataFrame(rows, "concept int, sigma double")
 

@@ -74,12 +74,21 @@ def test_approximate_singular_values(spark):
     rows = [(int(i), int(j), float(a[i, j])) for i, j in zip(*np.nonzero(a))]
     weights = spark.createDataFrame(rows, "doc_id long, term_id int, weight double")
     exact = np.linalg.svd(a, compute_uv=False)[:10]
-    approx = approximate.randomized_singular_values(weights, np.arange(m), n, 10)
+    approx = approximate.randomized_singular_values(weights, m, n, 10)
     assert len(approx) == 10
     assert np.all(np.abs(approx - exact) / exact < 1e-3)
     assert approx[0] <= exact[0] * (1 + 1e-9)
 
 
+def test_approximate_singular_values_of_low_rank(spark):
+    """Fewer directions than asked for, and terms that occur nowhere."""
+    a = np.outer([1.0, 2.0, 0.0, 1.0], [3.0, 0.0, 1.0]) + np.outer([0.0, 1.0, 1.0, 0.0], [0.0, 0.0, 2.0])
+    rows = [(int(i), int(j), float(a[i, j])) for i, j in zip(*np.nonzero(a))]
+    weights = spark.createDataFrame(rows, "doc_id long, term_id int, weight double")
+    found = approximate.randomized_singular_values(weights, 5, 4, 10)
+    assert found == pytest.approx(np.linalg.svd(a, compute_uv=False)[:2], rel=1e-6)
+
+
 def test_clustered_search_recall_and_exact_scores(spark):
     rng = np.random.default_rng(8)
     qv, dv, q, d = _frames(spark, rng, 40, 2500, 5)
