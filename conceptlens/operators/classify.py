@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from conceptlens.session import bounded_broadcast, cut_lineage
+
 DEFAULT_THRESHOLDS = (0.5, 0.55, 0.6, 0.65, 0.7)
 DEFAULT_KS = (17, 18)
 
@@ -108,3 +110,43 @@ def rank_settings(grid: DataFrame) -> DataFrame:
     """
     w = Window.orderBy(F.desc_nulls_last("recall"), F.desc("k"), F.desc("threshold"))
     return grid.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def precision_recall_curve(scored: DataFrame, topic: str = "sara", decimals: int = 6) -> DataFrame:
+    """Counts, precision and recall for every threshold that changes a prediction, in one pass.
+
+    ``scored``: label and prediction_score. Each distinct rounded score is a row, ``lowest_score``: lines
+    with that score or a higher one are predicted as the topic, others and those without a score are not.
+    Scores are sorted over all tasks; a running count is what tasks with higher scores hold in all,
+    and the count within the task.
+    """
+    is_topic = F.col("label").eqNullSafe(F.lit(topic))
+    scored = scored.select(is_topic.alias("positive"), (F.round("prediction_score", decimals) + F.lit(0.0)).alias("lowest_score"))
+    counts = scored.groupBy("lowest_score").agg(F.count_if("positive").alias("p"), F.count_if(~F.col("positive")).alias("n"))
+    ordered = counts.orderBy(F.desc_nulls_last("lowest_score")).withColumn("task", F.spark_partition_id())
+    ordered = cut_lineage(ordered)
+    before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = ordered.groupBy("task").agg(F.sum("p").alias("p"), F.sum("n").alias("n"))  # one row for each task
+    total = tasks.agg(F.sum("p"), F.sum("n")).first()
+    tasks = tasks.select("task", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("p", "n")])
+    inside = Window.partitionBy("task").orderBy(F.desc("lowest_score"))
+    running = ordered.where("lowest_score is not null").join(bounded_broadcast(tasks), "task").select(
+        "lowest_score", *[(F.col(f"{c}_before") + F.sum(c).over(inside)).alias(to) for c, to in (("p", "tp"), ("n", "fp"))]
+    )
+    missed = [(F.lit(all_ or 0) - F.col(hit)).cast("long").alias(name) for all_, hit, name in zip(total, ("tp", "fp"), ("fn", "tn"))]
+    return precision_recall(running.select("lowest_score", "tp", "fp", *missed))
+
+
+def label_agreement(documents: DataFrame, neighbours: DataFrame, n: int = 10) -> DataFrame:
+    """How far the nearest ``n`` other documents of each one share its class, by their scores.
+
+    ``documents``: doc_id, label. ``neighbours``: key, rank, doc_id, label and score of up to n + 1 hits, the
+    document itself among them or not. ``own_class_share`` is null without neighbours or for a sum of 0.
+    """
+    hits = neighbours.where(F.col("key") != F.col("doc_id")).groupBy("key").agg(
+        F.slice(F.sort_array(F.collect_list(F.struct("rank", "label", "score"))), 1, n).alias("hits")
+    )
+    found = documents.select("doc_id", F.col("label").alias("own")).join(hits.withColumnRenamed("key", "doc_id"), "doc_id", "left")
+    total = lambda wanted: F.aggregate("hits", F.lit(0.0), lambda t, h: t + F.when(wanted(h), h["score"]).otherwise(0.0))
+    share = F.try_divide(total(lambda h: h["label"].eqNullSafe(F.col("own"))), total(lambda h: F.lit(True)))
+    return found.select("doc_id", F.col("own").alias("label"), share.alias("own_class_share"))

@@ -142,7 +142,8 @@ def clean_text(
     if strip_non_letters:
         exploded = exploded.withColumn("tok", letters_only(F.col("tok")))
     if roots is not None:
-        exploded = _apply_stems(exploded, roots, rules)
+        # A lemma may have a capital, but roots and stop words are looked up in lower case.
+        exploded = _apply_stems(exploded.withColumn("tok", F.lower("tok")), roots, rules)
     exploded = _stop_flag(exploded, stop_set)
     keep = is_plain_word(F.col("tok")) & ~F.col("is_stop")
     return _regroup(exploded, keys, keep, F.lower("tok"))

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conceptlens.functions import text as textf
-from conceptlens.operators import approximate, classify, cleaning, latent, search, weighting
+from conceptlens.operators import approximate, classify, cleaning, latent, search, spelling, weighting
+from conceptlens.operators.counts import TermCounts
 from conceptlens.plans import corpus, output
 from conceptlens.plans.corpus import OTHER, TOPIC
 from conceptlens.plans.model import DEFAULT_K, LsaModel
@@ -162,6 +163,25 @@ def document_term_matrix_from_raw(spark: SparkSession, data_dir: str) -> DataFra
     return weighting.sparse_rows(m.documents, m.weights)
 
 
+def update_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the training comments of each new day of collection (UTC) to the stored term counts.
+
+    Only comments of days that aren't counted yet are cleaned. Returns the weights over all days.
+    """
+    counts = TermCounts(spark, output.call_dir(spark, "term_counts", data_dir))
+    day = F.to_date(F.to_utc_timestamp("ingested_at", F.current_timezone())).alias("day")
+    train = tables.comment_lines(spark, data_dir, F.col("split") == F.lit("train"))
+    new = counts.new_days(train.select(F.col("line_id").alias("doc_id"), day, "text"))
+    stop, roots, lemma_forms = corpus.resources(spark, data_dir)
+    counts.add(weighting.drop_short_docs(cleaning.clean_text(new, stop, roots=roots, lemma_forms=lemma_forms)))
+    return counts.weights().select("term", "total_count", "doc_freq", "idf")
+
+
+def find_unknown_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of the raw comments that cleaning can't reduce to a root, with roots one typing error away."""
+    return spelling.unknown_words(corpus.raw_lines(spark, data_dir), *corpus.resources(spark, data_dir))
+
+
 # ---------------------------------------------------------------- model
 
 
@@ -411,6 +431,19 @@ def rank_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("k", "threshold", "recall", "precision", "rank")
 
 
+def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall on the held-out lines at every threshold that changes a prediction, to choose one from."""
+    curve = classify.precision_recall_curve(topic_score(spark, data_dir), TOPIC)
+    return curve.select("lowest_score", "tp", "fp", "fn", "tn", "precision", "recall")
+
+
+def audit_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each training document's nearest neighbours share its class; a low share marks a doubtful label."""
+    m = corpus.fitted_model(spark, data_dir)
+    asked = m.doc_vectors.select(F.col("doc_id").alias("key"), F.col("doc_id").alias("doc_ref"), F.lit(NEIGHBOURS + 1).alias("n"))
+    return classify.label_agreement(m.doc_vectors, search.top_docs_for_doc(m, asked, "key"), NEIGHBOURS)
+
+
 def _ranked_grid(predictions: DataFrame) -> DataFrame:
     grid = classify.grid_search(predictions, TOPIC)
     return classify.rank_settings(grid).select(
