@@ -6,6 +6,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from conceptlens.llm.tables import map_texts, read_table, stored
 
 CAPACITY = 4096
 END_OF_TEXT = 2
-#: Different words whose ids a task remembers.
+#: Different words whose ids a Python worker remembers.
 REMEMBERED = 150_000
 #: Unicode's white space, which the vocabulary's tokenizer drops between words.
 SPACE = "\t-\r \x85\xa0  -     　"
@@ -96,6 +97,12 @@ class WordEncoder:
                 del self.known[word]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this Python worker, which keeps the words it has learned from one task to the next."""
+    return WordEncoder(path)
+
+
 def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
     """Cut each document's ids into pieces of at most `capacity`: rows of PIECES.
 
@@ -104,7 +111,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPA
     fields = [field.split()[0] for field in PIECES.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_path)
+        encoder = word_encoder(tokenizer_path)
         end = np.array([END_OF_TEXT], "<u4").tobytes()
         for batch in batches:
             for row in range(0, batch.num_rows, 200):

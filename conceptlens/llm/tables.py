@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,13 @@ def map_texts(texts: DataFrame, run: Callable, schema: str) -> DataFrame:
     conf = texts.sparkSession.conf
     if int(conf.get(BATCH_ROWS)) > TEXT_ROWS or int(conf.get(BATCH_ROWS)) <= 0:
         conf.set(BATCH_ROWS, TEXT_ROWS)
-    return texts.mapInArrow(run, schema)
+
+    def run_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        # The worker process lives on for other tasks; what Arrow holds for reuse would stay with it.
+        pa.default_memory_pool().release_unused()
+
+    return texts.mapInArrow(run_and_release, schema)
 
 
 def stored(df: DataFrame) -> DataFrame:
