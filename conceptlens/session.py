@@ -98,6 +98,16 @@ def caches_released() -> Iterator[None]:
         _KEPT.reset(token)
 
 
+def release_caches() -> None:
+    """Release what the library has cached since the last call.
+
+    For work in steps that each end with a write: called when a step begins, it frees what the one before held.
+    """
+    for df in _KEPT.get() or []:
+        df.unpersist()
+    _KEPT.set([])
+
+
 def estimated_bytes(value: Column, kind: T.DataType) -> Column:
     """About how much room a value takes in memory."""
     if isinstance(kind, (T.StringType, T.BinaryType)):
