@@ -10,37 +10,37 @@ from conceptlens.llm.packing import packed_documents
 from conceptlens.llm.quality import keep_good_documents
 from conceptlens.llm.substrings import without_repeated_passages
 from conceptlens.llm.tables import read_table, stored
-from conceptlens.session import caches_released
+from conceptlens.session import release_caches
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are short or repeat themselves."""
-    with caches_released():
-        return stored(keep_good_documents(docs))
+    release_caches()
+    return keep_good_documents(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out lines that nearly repeat an earlier line."""
-    with caches_released():
-        return stored(without_repeated_lines(docs))
+    release_caches()
+    return without_repeated_lines(docs)
 
 
 def near_duplicate_join(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    with caches_released():
-        return stored(one_of_each_group(docs))
+    release_caches()
+    return one_of_each_group(docs)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out long passages that occur more than once."""
-    with caches_released():
-        return stored(without_repeated_passages(docs))
+    release_caches()
+    return without_repeated_passages(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise what is left and pack it into sequences."""
-    with caches_released():
-        return stored(packed_documents(docs))
+    release_caches()
+    return packed_documents(docs)
 
 
 STAGES = [
@@ -53,8 +53,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each stores its result and releases what it cached before the next begins."""
+    """Apply all stages to the documents. Each result is stored before the next stage begins, which releases earlier caches."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for name, stage in STAGES:
         docs = stage(spark, docs, sf_dir)
+        if name != STAGES[-1][0]:
+            docs = stored(docs)
     return docs
