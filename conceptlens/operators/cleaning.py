@@ -15,6 +15,8 @@ broadcast.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,14 +58,14 @@ def stem_words(tokens: DataFrame, roots: DataFrame, rules: stemming.AffixRules =
     exploded = tokens.select(*keys, F.posexplode_outer("tokens").alias("pos", "tok")).withColumn(
         "tok", F.lower("tok")
     )
-    exploded = _apply_stems(exploded, roots, rules)
+    exploded = _apply_stems(exploded, lambda words: stem_table(words, roots, rules))
     return _regroup(exploded, keys, F.lit(True), F.col("tok"))
 
 
-def _apply_stems(exploded: DataFrame, roots: DataFrame, rules: stemming.AffixRules) -> DataFrame:
+def _apply_stems(exploded: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Replace tokens by what ``find`` returns for their distinct words."""
     words = exploded.select(F.col("tok").alias("word")).where(F.col("word").isNotNull()).distinct()
-    stems = stem_table(words, roots, rules)
-    stems = bounded_broadcast(stems, DEFAULT_BROADCAST_ROWS)
+    stems = bounded_broadcast(find(words), DEFAULT_BROADCAST_ROWS)
     return (
         exploded.join(stems, exploded["tok"] == stems["word"], "left")
         .withColumn("tok", F.coalesce(F.col("stem"), F.col("tok")))
@@ -125,6 +127,7 @@ def clean_text(
     lowercase_first: bool = True,
     rules: stemming.AffixRules = stemming.INDONESIAN,
     text_col: str = "text",
+    stems: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The whole cleaning job, one output row per input row.
 
@@ -133,7 +136,12 @@ def clean_text(
     then keep terms longer than two code points that are all letters and not
     stop words, lower-cased. All other input columns are kept as grouping keys;
     the text column is replaced by ``terms``.
+
+    ``stems`` may give the stems of distinct words from elsewhere, such as a stored dictionary, instead
+    of a search in ``roots``.
     """
+    if stems is None and roots is not None:
+        stems = lambda words: stem_table(words, roots, rules)
     keys = [c for c in docs.columns if c != text_col]
     text = F.lower(F.col(text_col)) if lowercase_first else F.col(text_col)
     exploded = docs.select(*keys, F.posexplode_outer(tokenize(text)).alias("pos", "tok"))
@@ -141,9 +149,9 @@ def clean_text(
         exploded = _apply_lemmas(exploded, lemma_forms)
     if strip_non_letters:
         exploded = exploded.withColumn("tok", letters_only(F.col("tok")))
-    if roots is not None:
+    if stems is not None:
         # A lemma may have a capital, but roots and stop words are looked up in lower case.
-        exploded = _apply_stems(exploded.withColumn("tok", F.lower("tok")), roots, rules)
+        exploded = _apply_stems(exploded.withColumn("tok", F.lower("tok")), stems)
     exploded = _stop_flag(exploded, stop_set)
     keep = is_plain_word(F.col("tok")) & ~F.col("is_stop")
     return _regroup(exploded, keys, keep, F.lower("tok"))

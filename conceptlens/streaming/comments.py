@@ -25,6 +25,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from conceptlens.operators import cleaning
+from conceptlens.operators.stems import StemDictionary
 from conceptlens.plans import corpus, output
 from conceptlens.plans.model import LsaModel
 from conceptlens.plans.store import ModelStore
@@ -97,12 +98,17 @@ def _paths(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:
     return base + "/table", base + "/_progress"
 
 
-def cleaner(stop: DataFrame, roots: DataFrame, lemmas: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Batch transform: raw lines to cleaned lines (terms joined by one blank)."""
+def cleaner(
+    stop: DataFrame, roots: DataFrame, lemmas: DataFrame, stems: Callable[[DataFrame], DataFrame] | None = None
+) -> Callable[[DataFrame], DataFrame]:
+    """Batch transform: raw lines to cleaned lines (terms joined by one blank).
+
+    With ``stems`` of a stored dictionary, a batch searches stems only for words that no batch had before.
+    """
 
     def clean(lines: DataFrame) -> DataFrame:
         docs = lines.select("line_id", "label", "split", "line_no", "text")
-        cleaned = cleaning.clean_text(docs, stop, roots=roots, lemma_forms=lemmas)
+        cleaned = cleaning.clean_text(docs, stop, roots=roots, lemma_forms=lemmas, stems=stems)
         return cleaned.select("line_id", "label", "split", "line_no", F.array_join("terms", " ").alias("text"))
 
     return clean
@@ -122,8 +128,10 @@ def scorer(model: LsaModel, stop: DataFrame, roots: DataFrame, lemmas: DataFrame
 def clean_comment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a cleaned-lines table up to date from the raw comment stream."""
     table, progress = _paths(spark, "clean_comment_stream", data_dir)
+    stop, roots, lemmas = corpus.resources(spark, data_dir)
+    stems = StemDictionary(spark, output.job_dir(spark, "clean_comment_stream", data_dir) + "/stems", roots).stems
     stream = comment_stream(spark, *_table_source(data_dir))
-    run_until_caught_up(stream, insert_new_lines(table, cleaner(*corpus.resources(spark, data_dir))), progress)
+    run_until_caught_up(stream, insert_new_lines(table, cleaner(stop, roots, lemmas, stems)), progress)
     return spark.read.parquet(table).select("line_id", "label", "split", "line_no", "text")
 
 

@@ -9,7 +9,9 @@ import pytest
 
 from conceptlens import session
 from conceptlens.operators import classify, cleaning, spelling, weighting
+from conceptlens.functions import stemming
 from conceptlens.operators.counts import TermCounts
+from conceptlens.operators.stems import StemDictionary
 
 
 def test_days_add_up_to_one_count(spark, tmp_path):
@@ -100,3 +102,18 @@ def test_broadcasts_are_bounded_and_released(spark):
         assert not hinted(session.bounded_broadcast(table, max_bytes=100_000))
         assert table.storageLevel.useMemory
     assert not table.storageLevel.useMemory
+
+
+def test_stems_are_searched_once(spark, tmp_path, monkeypatch):
+    searched = []
+    whole = stemming.stem_candidates
+    monkeypatch.setattr(stemming, "stem_candidates", lambda words, rules: searched.append({r.word for r in words.collect()}) or whole(words, rules))
+    roots = spark.createDataFrame([("sapu",), ("rumah",)], "root string")
+    words = lambda *found: spark.createDataFrame([(w,) for w in found], "word string")
+    stems = lambda roots, *found: {tuple(r) for r in StemDictionary(spark, str(tmp_path / "stems"), roots).stems(words(*found)).collect()}
+    assert stems(roots, "menyapu", "rumah", "xyz") == {("menyapu", "sapu")}
+    assert stems(roots, "menyapu", "rumahku", "xyz") == {("menyapu", "sapu"), ("rumahku", "rumah")}
+    assert stems(roots, "xyz", "rumahku") == {("rumahku", "rumah")}
+    # Other roots: what was found before doesn't count.
+    assert stems(roots.where("root = 'sapu'"), "rumahku") == set()
+    assert searched == [{"menyapu", "rumah", "xyz"}, {"rumahku"}, {"rumahku"}]
