@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from conceptlens.llm.lines import without_repeated_lines
@@ -10,7 +12,14 @@ from conceptlens.llm.packing import packed_documents
 from conceptlens.llm.quality import keep_good_documents
 from conceptlens.llm.substrings import without_repeated_passages
 from conceptlens.llm.tables import read_table, stored
-from conceptlens.session import release_caches
+from conceptlens.session import caches_released, release_caches
+
+
+def finished(stage: Callable[[], DataFrame]) -> DataFrame:
+    """Store a stage's result at once, so that its caches are gone before the next stage needs the memory."""
+    release_caches()
+    with caches_released():
+        return stored(stage())
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,20 +36,17 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_duplicate_join(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    release_caches()
-    return one_of_each_group(docs)
+    return finished(lambda: one_of_each_group(docs))
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out long passages that occur more than once."""
-    release_caches()
-    return without_repeated_passages(docs)
+    return finished(lambda: without_repeated_passages(docs))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise what is left and pack it into sequences."""
-    release_caches()
-    return packed_documents(docs)
+    return finished(lambda: packed_documents(docs))
 
 
 STAGES = [
@@ -53,10 +59,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each result is stored before the next stage begins, which releases earlier caches."""
+    """Apply all stages to the documents. Each result is stored before the next stage begins."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stage(spark, docs, sf_dir)
-        if name != STAGES[-1][0]:
+        # The later stages store their results themselves.
+        if name in ("quality rules", "line dedup"):
             docs = stored(docs)
     return docs
