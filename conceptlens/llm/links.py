@@ -160,13 +160,22 @@ def linked_components(
     links = stored(similar(stored(spokes.where(compatible("x", "y")).select(*pair).distinct())))
     joined = components(links)
 
+    # Every member was compared with its centre, so only the others can still hide a link.
     labelled = entries.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_ = stored(labelled.join(mixed.where("low < high").select("key"), "key"))
+    others = labelled.join(centres.select("key", F.col("id").alias("centre")), "key").where("id <> centre").drop("centre")
+    mixed = others.groupBy("key").agg(
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+        F.count("*").alias("n"),
+        F.bit_xor(F.xxhash64("id")).alias("set_name"),
+    )
+    mixed = mixed.where("low < high")
     if among:
-        more = stored(among(open_))
+        # Keys with the same members need one comparison.
+        mixed = mixed.groupBy("set_name", "n").agg(F.min("key").alias("key"))
+        more = stored(among(stored(others.join(mixed.select("key"), "key"))))
     else:
-        # Pairs with the centre were compared before.
+        open_ = stored(others.join(mixed.select("key"), "key"))
         across = open_.alias("x").join(open_.alias("y"), "key").where("x.id < y.id and x.component <> y.component")
         more = stored(similar(stored(across.where(compatible("x", "y")).select(*pair).distinct())))
     return components(links.union(more)) if more.take(1) else joined
