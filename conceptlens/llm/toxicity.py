@@ -23,8 +23,8 @@ PRIOR = 2.0
 #: more toxic texts doesn't add up: so many standard deviations, and the margin.
 SURE = 2.0
 MARGIN = 1.0
-#: Tokens that the model keeps, those with the highest sure log-odds.
-VOCABULARY = 100_000
+#: Labelled documents to learn from, about; of more, a sample by doc_id is used.
+LABELLED = 1_000_000
 #: What each token without a weight takes off a segment's score.
 DRIFT = 0.25
 PREDICTED = 0.3
@@ -69,7 +69,7 @@ def log_odds(counts: DataFrame, n_toxic: int, n_clean: int) -> tuple[np.ndarray,
     doubt = F.sqrt(1 / seen["toxic"] + 1 / seen["clean"])
     weight = odds("toxic", n_toxic) - odds("clean", n_clean) - SURE * doubt - MARGIN
     best = counts.where("toxic > 1").select("token", weight.alias("weight")).where("weight > 0")
-    rows = best.orderBy(F.desc("weight"), "token").limit(VOCABULARY).toArrow()
+    rows = best.toArrow()
     names, weights = rows["token"].to_numpy().view(np.uint64), rows["weight"].to_numpy()
     order = np.argsort(names)
     return names[order], weights[order]
@@ -79,24 +79,25 @@ def segments(places: np.ndarray, weights: np.ndarray) -> list[tuple[int, int, fl
     """All maximal scoring segments of a text, in one pass over its weighted tokens: first, last, score.
 
     Tokens in between take DRIFT off each. A segment is maximal if no longer one that holds it
-    scores more and none within it does.
+    scores more and none within it does. Each one found keeps the index of the last before it that
+    begins at a lower total, so that no search passes the same ones twice.
     """
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     total, before = 0.0, -1
     for place, weight in zip(places.tolist(), weights.tolist()):
         left = total - DRIFT * (place - before - 1)
         total, before = left + weight, place
-        first, low, high = place, left, total
+        first, low, high, j = place, left, total, len(found) - 1
         while True:
-            j = len(found) - 1
             while j >= 0 and found[j][2] >= low:
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][3] >= high:
                 break
-            first, low = found[j][0], found[j][2]
+            first, _, low, _, lower = found[j]
             del found[j:]
-        found.append((first, place, low, high))
-    return [(first, last, high - low) for first, last, low, high in found]
+            j = lower
+        found.append((first, place, low, high, j))
+    return [(first, last, high - low) for first, last, low, high, _ in found]
 
 
 def passages(texts: DataFrame, names: np.ndarray, weights: np.ndarray) -> DataFrame:
@@ -174,11 +175,14 @@ def toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     `labels` has doc_id and toxic (0 or 1; null is no label). Documents whose crc32(doc_id) leaves
     2 when divided by 4 are held out and no labels of theirs are used; of the others, those that
     leave 3 calibrate the scores and the rest give the log-odds. Null and empty texts have no
-    passages and the lowest score, as all texts have if there are no labels to learn from.
+    passages and the lowest score, as all texts have if there are no labels to learn from. Every row
+    is scored, also those that repeat a doc_id.
     """
     part = lambda c: F.crc32(F.col(c).cast("string")) % 4
     marks = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     marks = marks.where(part("doc_id") != 2).select(F.col("doc_id").cast("long").alias("labelled_id"), "toxic")
+    parts = max(1, -(-marks.count() // LABELLED))
+    marks = marks.where(F.pmod(F.xxhash64("labelled_id"), F.lit(parts)) == 0)
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     labelled = texts.join(bounded_broadcast(marks), F.col("doc_id") == F.col("labelled_id")).drop("labelled_id")
 
