@@ -42,10 +42,11 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 bits, one to one."""
     x = x ^ (x >> U64(31))
-    x = x * U64(0xBF58476D1CE4E5B9)
-    x ^= x >> U64(29)
+    shifted = np.empty_like(x)
+    x *= U64(0xBF58476D1CE4E5B9)
+    x ^= np.right_shift(x, U64(29), out=shifted)
     x *= U64(0x94D049BB133111EB)
-    x ^= x >> U64(32)
+    x ^= np.right_shift(x, U64(32), out=shifted)
     return x
 
 
@@ -57,6 +58,19 @@ def span_names(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.nda
     return mix((total[end] - total[begin]) * down[begin] + (end - begin).astype(U64))
 
 
+def step_names(values: np.ndarray, edges: np.ndarray, width: int) -> np.ndarray:
+    """The names of the spans from each edge to the one `width` edges on; the same as `span_names` gives."""
+    up, down = powers(len(values) + 1)
+    total = np.zeros(len(values) + 1, U64)
+    np.cumsum(values * up[:-1], out=total[1:])
+    if len(edges) <= len(values):
+        total, down = total[edges], down[edges]
+    names = total[width:] - total[:-width]
+    names *= down[:-width]
+    names += (edges[width:] - edges[:-width]).astype(U64)
+    return mix(names)
+
+
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a text column into runs of whole texts of about `limit` bytes.
 

@@ -16,7 +16,7 @@ def components(links: DataFrame) -> DataFrame:
     rounds grows with the logarithm of the longest chain. Ids without links don't appear.
     """
     edge = lambda a, b: F.struct(F.least(a, b).alias("low"), F.greatest(a, b).alias("high"))
-    edges = stored(links.where("a <> b").select(edge(F.col("a"), F.col("b")).alias("e")).select("e.*").distinct())
+    edges = stored(links.toDF("a", "b").where("a <> b").select(edge(F.col("a"), F.col("b")).alias("e")).select("e.*").distinct())
     state = None
     while True:
         both = edges.union(edges.select("high", "low")).toDF("id", "other")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from conceptlens.llm import arrays
 from conceptlens.llm.links import linked_components, similar_members, similar_pairs
 from conceptlens.llm.repeats import Named, bucket_count, repeated_names
-from conceptlens.llm.tables import read_table, text_bytes
+from conceptlens.llm.tables import read_table, stored, text_bytes, with_plain_names
 from conceptlens.session import bounded_broadcast
 
 #: Shorter lines have too few shingles to tell near copies, and count as alike only if they are equal.
@@ -24,12 +24,16 @@ PERCENT = 80
 #: Lines that are alike in 80 % of their shingles share a band with a chance of 99.5 %.
 BANDS = 10
 ROWS = 4
-INNER = (np.arange(256) & 0xC0) == 0x80
 
 _draw = np.random.default_rng(7)
 FACTORS = _draw.integers(0, 2**31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
 
 
+def leading(data: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 text begin a character."""
+    return data & 0xC0 != 0x80
+
+
 def line_spans(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Begin and end (without the line feed) of each line, its text, and its number in that text."""
     feeds = np.flatnonzero(data == 10)
@@ -47,7 +51,7 @@ def line_spans(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nda
 def named_lines(data: np.ndarray, starts: np.ndarray, short: bool) -> tuple[np.ndarray, ...]:
     """Names, begins, ends, texts and numbers of the long lines, and of `short` ones that have words."""
     begin, end, owner, number = line_spans(data, starts)
-    size = np.concatenate(([0], np.cumsum(~INNER[data])))
+    size = np.concatenate(([0], np.cumsum(leading(data))))
     chosen = size[end] - size[begin] >= MIN_CHARS
     if short:
         worded = np.concatenate(([0], np.cumsum(WORDED[data])))
@@ -58,11 +62,11 @@ def named_lines(data: np.ndarray, starts: np.ndarray, short: bool) -> tuple[np.n
 
 def shingles(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Names and owners of the runs of seven characters in each span, in order."""
-    characters = np.append(np.flatnonzero(~INNER[data]), len(data))
+    characters = np.append(np.flatnonzero(leading(data)), len(data))
     first, last = np.searchsorted(characters, begin), np.searchsorted(characters, end)
     count = np.maximum(last - first - SHINGLE_CHARS + 1, 0)
     at = arrays.ranges(first, count)
-    names = arrays.span_names(arrays.LETTERS[data], characters[at], characters[at + SHINGLE_CHARS])
+    names = arrays.step_names(arrays.LETTERS[data], characters, SHINGLE_CHARS)[at]
     return names, np.repeat(np.arange(len(begin)), count)
 
 
@@ -100,8 +104,10 @@ def line_table(texts: DataFrame, with_text: bool) -> DataFrame:
                 names, begin, end, owner, number = named_lines(data, starts, not with_text)
                 if with_text:
                     names, at = np.unique(names, return_index=True)
-                    raw = data.tobytes()
-                    lines = pa.array([raw[a:b] for a, b in zip(begin[at], end[at])], pa.binary()).cast(pa.string())
+                    begin, size = begin[at], (end - begin)[at]
+                    ends = np.append(0, np.cumsum(size)).astype(np.int32)
+                    raw = data[arrays.ranges(begin, size)]
+                    lines = pa.StringArray.from_buffers(len(at), pa.py_buffer(ends), pa.py_buffer(raw))
                     yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), lines], ["id", "text"])
                 else:
                     docs = batch.column(0).slice(row, len(starts) - 1).take(pa.array(owner))
@@ -124,9 +130,12 @@ def line_groups(texts: DataFrame) -> DataFrame:
             ids = np.repeat(batch.column(0).to_numpy(), [len(x) for x in keys])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(ids)], ["key", "id"])
 
-    entries = repeated_names(texts, bands, bucket_count(text_bytes(texts))).mapInArrow(rows, "key long, id long").distinct()
+    entries = repeated_names(texts, bands, bucket_count(text_bytes(texts))).mapInArrow(rows, "key long, id long")
+    entries = stored(entries.distinct())
+    ids = bounded_broadcast(entries.select("id").distinct())
+    found = stored(line_table(texts, True).join(ids, "id", "left_semi").dropDuplicates(["id"]))
 
-    by_id = lambda ids: line_table(texts, True).join(ids, "id", "left_semi").dropDuplicates(["id"])
+    by_id = lambda ids: found
     similar = lambda pairs: similar_pairs(pairs, by_id, whole_shingles, PERCENT)
     among = lambda members: similar_members(members, by_id, whole_shingles, PERCENT)
     return linked_components(entries, lambda x, y: F.lit(True), similar, among)
@@ -148,7 +157,7 @@ def line_dedup(documents: DataFrame) -> DataFrame:
     )
     plain = texts.select("doc_id", "text")
     grouped = line_table(plain, False).join(line_groups(plain), "id", "left")
-    grouped = grouped.select(F.coalesce("component", "id").alias("line"), "doc_id", "number")
+    grouped = stored(grouped.select(F.coalesce("component", "id").alias("line"), "doc_id", "number"))
     kept = grouped.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count("*").alias("n"))
     gone = grouped.join(kept.where("n > 1"), "line").where(F.struct("doc_id", "number") > F.col("first"))
     gone = gone.groupBy("doc_id").agg(F.collect_set("number").alias("numbers"))
@@ -174,13 +183,15 @@ def line_dedup(documents: DataFrame) -> DataFrame:
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """The documents without lines that nearly repeat an earlier one, as long as text is left.
 
-    Rows without a doc_id stay as they are.
+    Rows without a doc_id stay as they are. Other columns are kept, whatever their names; `n_chars`,
+    if there is one, is the length of what is left.
     """
-    cleaned = line_dedup(documents)
+    plain = with_plain_names(documents)
+    cleaned = line_dedup(plain)
     left = cleaned.where((F.col("n_removed") == 0) | F.col("kept_text").rlike(r"[^\x20\x09-\x0D]")).withColumn("text", F.col("kept_text"))
     if "n_chars" in documents.columns:
-        left = left.withColumn("n_chars", F.length("text").cast("long"))
-    return left.select(*(F.col(f"`{c}`") for c in documents.columns)).unionByName(documents.where("doc_id is null"))
+        left = left.withColumn(plain.columns[documents.columns.index("n_chars")], F.length("text").cast("long"))
+    return left.select(*plain.columns).unionByName(plain.where("doc_id is null")).toDF(*documents.columns)
 
 
 def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:

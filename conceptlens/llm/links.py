@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from conceptlens.llm import arrays
 from conceptlens.llm.components import components
 from conceptlens.llm.tables import map_texts, stored
-from conceptlens.session import bounded_broadcast
 
 #: Members of a key in one block, on average; a long text counts once more for every LONG bytes.
 BLOCK = 512
@@ -32,8 +31,8 @@ Shingles = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 def similar_pairs(pairs: DataFrame, texts: Callable[[DataFrame], DataFrame], shingles: Shingles, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets of shingles are alike: 100 * shared >= percent * all.
 
-    `texts` gives id and text for a table of ids; `shingles` the names and owners of all shingles
-    of texts laid end to end.
+    `texts` gives id and text for at least the ids of a table, from a stored copy; `shingles` the
+    names and owners of all shingles of texts laid end to end.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,7 +51,7 @@ def similar_pairs(pairs: DataFrame, texts: Callable[[DataFrame], DataFrame], shi
                 yield batch.slice(row, n).select(["a", "b"]).filter(pa.array(alike))
 
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    found = stored(texts(bounded_broadcast(ids, 500_000)).select("id", "text"))
+    found = texts(ids).select("id", "text")
     left, right = found.toDF("a", "text_a"), found.toDF("b", "text_b")
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
@@ -119,7 +118,7 @@ def similar_members(members: DataFrame, texts: Callable[[DataFrame], DataFrame],
         if held:
             yield links(held)
 
-    found = stored(texts(bounded_broadcast(members.select("id").distinct(), 500_000)).select("id", "text"))
+    found = texts(members.select("id").distinct()).select("id", "text")
     weights = found.select("id", (1 + F.floor(F.octet_length("text") / LONG)).alias("weight"))
     members = stored(members.select("key", "id", "component").join(weights, "id"))
     sizes = members.groupBy("key", "component").agg(F.sum("weight").alias("weight"))
@@ -148,11 +147,10 @@ def linked_components(
 ) -> DataFrame:
     """Components of the ids that `similar` links among those that share a key: id, component.
 
-    `entries` has key, id and whatever `compatible` looks at to rule out pairs early; `similar`
+    `entries`, a stored table, has key, id and whatever `compatible` looks at to rule out pairs early; `similar`
     keeps the alike ones of a table of pairs (a, b). `among` gives links for the members (key, id,
     component) of keys with several components, instead of a table of all their pairs.
     """
-    entries = stored(entries)
     pair = [F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")]
     rest = [c for c in entries.columns if c != "key"]
     centres = entries.groupBy("key").agg(F.min_by(F.struct(*rest), "id").alias("c")).select("key", "c.*")
@@ -178,4 +176,5 @@ def linked_components(
         open_ = stored(others.join(mixed.select("key"), "key"))
         across = open_.alias("x").join(open_.alias("y"), "key").where("x.id < y.id and x.component <> y.component")
         more = stored(similar(stored(across.where(compatible("x", "y")).select(*pair).distinct())))
-    return components(links.union(more)) if more.take(1) else joined
+    # Of the components found so far, each member's link to the smallest id is enough.
+    return components(joined.select("component", "id").union(more)) if more.take(1) else joined

@@ -149,10 +149,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         apart = F.aggregate(F.zip_with("cells_a", "cells_b", lambda p, q: F.abs(p - q)), F.lit(0), lambda s, d: s + d)
         total = F.col("size_a") + F.col("size_b")
         near = pairs.join(a, "a").join(b, "b").where(apart <= total - 2 * F.ceil(total * PERCENT / (100 + PERCENT)))
-        by_id = lambda ids: texts.join(ids, texts["doc_id"] == ids["id"], "left_semi").select(F.col("doc_id").alias("id"), "text")
+
+        def by_id(ids: DataFrame) -> DataFrame:
+            wanted = texts.withColumnRenamed("doc_id", "id").join(bounded_broadcast(ids, 500_000), "id", "left_semi")
+            return stored(wanted.select("id", "text"))
+
         return similar_pairs(stored(near.select("a", "b")), by_id, word_shingles, PERCENT)
 
-    linked = linked_components(entries.join(known.select("id", "size"), "id"), may_link, similar)
+    linked = linked_components(stored(entries.join(known.select("id", "size"), "id")), may_link, similar)
     whole = copies.join(linked, copies["first"] == linked["id"], "left")
     labels = linked.union(whole.select("doc_id", F.coalesce("component", "first")))
     return sets.join(labels.toDF("doc_id", "component_id"), "doc_id", "left").select(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from conceptlens.llm import arrays
 from conceptlens.llm.repeats import Named, bucket_count, places_of, repeated_windows
-from conceptlens.llm.tables import read_table, text_bytes
+from conceptlens.llm.tables import read_table, text_bytes, with_plain_names
 
 WINDOW_WORDS = 35
 #: No level has shorter windows: those repeat by chance in ordinary prose.
@@ -104,14 +104,16 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
     """The documents with their repeated passages taken out, as long as words are left.
 
     Documents that lose nothing keep their text as it is, line breaks included, and so do rows
-    without a doc_id.
+    without a doc_id. Other columns are kept, whatever their names; `n_chars`, if there is one, is the
+    length of what is left.
     """
-    cleaned = substring_dedup(documents)
+    plain = with_plain_names(documents)
+    cleaned = substring_dedup(plain)
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
     left = cleaned.where("n_removed < n_words or n_words = 0").withColumn("text", text)
     if "n_chars" in documents.columns:
-        left = left.withColumn("n_chars", F.length("text").cast("long"))
-    return left.select(*(F.col(f"`{c}`") for c in documents.columns)).unionByName(documents.where("doc_id is null"))
+        left = left.withColumn(plain.columns[documents.columns.index("n_chars")], F.length("text").cast("long"))
+    return left.select(*plain.columns).unionByName(plain.where("doc_id is null")).toDF(*documents.columns)
 
 
 def corpus_substrings(spark: SparkSession, data_dir: str) -> DataFrame:

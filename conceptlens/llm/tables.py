@@ -16,6 +16,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def with_plain_names(documents: DataFrame) -> DataFrame:
+    """All columns but doc_id and text named c0, c1, ..., for steps that add columns under names of their own."""
+    return documents.toDF(*(c if c in ("doc_id", "text") else f"c{i}" for i, c in enumerate(documents.columns)))
+
+
 def map_texts(texts: DataFrame, run: Callable, schema: str) -> DataFrame:
     """mapInArrow over rows that may hold long texts.
 

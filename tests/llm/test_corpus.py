@@ -3,6 +3,8 @@
 import os
 import random
 import re
+import time
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -101,6 +103,16 @@ def test_stages_keep_rows_without_id(spark, texts):
         assert Counter(map(tuple, stage(table).collect())) == Counter(rows)
 
 
+def test_stages_keep_columns_of_any_name(spark, texts):
+    own = ["places", "numbers", "n_words", "n_lines", "n_removed", "kept_text"]
+    rows = [(i, texts[i], *range(len(own))) for i in (3, 4, 5)]
+    left = spark.createDataFrame(rows, ", ".join(["doc_id long", "text string", *(f"{c} long" for c in own)]))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, left, "")
+    assert left.columns == ["doc_id", "text", *own]
+    assert sorted(map(tuple, left.collect())) == rows
+
+
 def test_lines(spark):
     # Made-up lines: a near copy, an exact copy, a short line that repeats, and one without words that may.
     line = "the harbour master counts every crate before the evening tide comes in again, and lamps are lit along the whole of the old sea wall"
@@ -138,8 +150,19 @@ def test_quality(documents, texts):
     assert quality.keep_good_documents(documents).columns == documents.columns
 
 
-def test_packing(documents):
+def test_packing(documents, texts):
+    tokenizers = pytest.importorskip("tokenizers")
     rows = packing.packed_documents(documents).collect()
+    plain = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    pieces = {(r.doc_id, r.start): (r.length, r.ids_crc32, r.doc_tokens) for r in rows}
+    for i, text in enumerate(texts):
+        ids = np.array([*plain.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
+        at = 0
+        while at < len(ids):
+            length, crc, total = pieces.pop((i, at))
+            assert (crc, total) == (zlib.crc32(ids[at : at + length].tobytes()), len(ids))
+            at += length
+    assert not pieces
     filled = Counter()
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == filled[r.sequence_id]
@@ -175,6 +198,47 @@ def test_vectors(spark):
     assert [(r.vec_id, r.score) for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == 0] == [(1, 32768), (2, 32768), (50, -65536)]
 
 
+def test_vectors_with_ties(spark):
+    draw = np.random.default_rng(5)
+    plain = draw.integers(-3, 4, (300, 8))
+    rows = [(i, (v / 256).tolist()) for i, v in enumerate(plain)]
+    found = vectors.top_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    expected = set()
+    for q in range(0, 300, 50):
+        order = sorted((-int(plain[q] @ v), i) for i, v in enumerate(plain) if i != q)[:5]
+        expected |= {(q, rank, i, -score) for rank, (score, i) in enumerate(order, 1)}
+    assert {(r.query_id, r["rank"], r.vec_id, r.score) for r in found} == expected
+
+
+def best_segments(scores, start=0):
+    """The segment of highest score, then those on either side of it."""
+    spans = [(sum(scores[a:b]), a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)]
+    score, a, b = max(spans, default=(0, 0, 0))
+    if score <= 0:
+        return []
+    return [*best_segments(scores[:a], start), (start + a, start + b - 1, score), *best_segments(scores[b:], start + b)]
+
+
+def test_toxic_segments():
+    draw = np.random.default_rng(6)
+    for _ in range(100):
+        places = np.flatnonzero(draw.random(30) < 0.4)
+        weights = draw.random(len(places)) * 1.5
+        scores = np.full(30, -toxicity.DRIFT)
+        scores[places] = weights
+        found = toxicity.segments(places, weights)
+        expected = best_segments(scores.tolist())
+        assert [x[:2] for x in found] == [x[:2] for x in expected]
+        assert np.allclose([x[2] for x in found], [x[2] for x in expected])
+
+
+def test_toxic_segments_of_a_long_text():
+    # Spaced tokens that never join took the square of their number when each search began anew.
+    began = time.process_time()
+    assert len(toxicity.segments(np.arange(200_000) * 20, np.ones(200_000))) == 200_000
+    assert time.process_time() - began < 5
+
+
 def test_toxicity(spark):
     # Made-up comments; "scum" stands for abuse.
     draw = random.Random(2)
