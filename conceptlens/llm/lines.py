@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from conceptlens.llm import arrays
 from conceptlens.llm.links import linked_components, similar_members, similar_pairs
 from conceptlens.llm.repeats import Named, bucket_count, repeated_names
-from conceptlens.llm.tables import read_table, stored, text_bytes, with_plain_names
+from conceptlens.llm.tables import map_texts, read_table, stored, text_bytes, with_plain_names
 from conceptlens.session import bounded_broadcast
 
 #: Shorter lines have too few shingles to tell near copies, and count as alike only if they are equal.
@@ -114,7 +114,7 @@ def line_table(texts: DataFrame, with_text: bool) -> DataFrame:
                     columns = [pa.array(names.view(np.int64)), docs, pa.array(number.astype(np.int32))]
                     yield pa.RecordBatch.from_arrays(columns, ["id", "doc_id", "number"])
 
-    return texts.mapInArrow(run, "id long, text string" if with_text else "id long, doc_id long, number int")
+    return map_texts(texts, run, "id long, text string" if with_text else "id long, doc_id long, number int")
 
 
 def whole_shingles(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -175,9 +175,8 @@ def line_dedup(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *map(pa.array, (kept, lines, removed))], names)
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema)
-    return texts.join(bounded_broadcast(gone, 300_000), "doc_id", "left").mapInArrow(
-        remove, f"{schema}, kept_text string, n_lines long, n_removed long"
-    )
+    marked = texts.join(bounded_broadcast(gone, 300_000), "doc_id", "left")
+    return map_texts(marked, remove, f"{schema}, kept_text string, n_lines long, n_removed long")
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:

@@ -53,7 +53,8 @@ def similar_pairs(pairs: DataFrame, texts: Callable[[DataFrame], DataFrame], shi
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     found = texts(ids).select("id", "text")
     left, right = found.toDF("a", "text_a"), found.toDF("b", "text_b")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
+    return map_texts(both, compare, "a long, b long")
 
 
 def alike_members(texts: pa.Array, shingles: Shingles, percent: int) -> np.ndarray:

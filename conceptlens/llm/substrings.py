@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from conceptlens.llm import arrays
 from conceptlens.llm.repeats import Named, bucket_count, places_of, repeated_windows
-from conceptlens.llm.tables import read_table, text_bytes, with_plain_names
+from conceptlens.llm.tables import map_texts, read_table, text_bytes, with_plain_names
 
 WINDOW_WORDS = 35
 #: No level has shorter windows: those repeat by chance in ordinary prose.
@@ -97,7 +97,8 @@ def substring_dedup(documents: DataFrame, length: int = WINDOW_WORDS) -> DataFra
                 yield pa.RecordBatch.from_arrays([*columns, *extra], names)
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema)
-    return texts.join(found, "doc_id", "left").mapInArrow(remove, f"{schema}, kept_text string, n_words long, n_removed long")
+    marked = texts.join(found, "doc_id", "left")
+    return map_texts(marked, remove, f"{schema}, kept_text string, n_words long, n_removed long")
 
 
 def without_repeated_passages(documents: DataFrame) -> DataFrame:
