@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conceptlens.operators import latent
-from conceptlens.operators.similarity import SCORE_DECIMALS, block_join, rank_hits
+from conceptlens.operators.similarity import SCORE_DECIMALS, block_join, merge_hits, ranked
 from conceptlens.session import bounded_broadcast, keep
 
 # The routing function runs in Python workers; ship this module by value.
@@ -130,12 +130,13 @@ class SearchIndex:
         if found is None:
             fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in (q.schema[query_key], *[self.documents.schema[c] for c in carry]))
             return q.sparkSession.createDataFrame([], f"{fields}, rank int, doc_id long, score double").select(*result)
-        found = keep(rank_hits(found, query_key, "doc_id").drop("rank"))
-        reached = found.groupBy(query_key).agg(F.count("*").alias("hits"), F.min("score_key").alias("low"))
+        found = keep(merge_hits(found, query_key))
+        reached = found.select(query_key, F.size("hits").alias("hits"), (-F.element_at("hits", -1)["behind"]).alias("low"))
         least = F.when(F.col("hits") >= F.col("n"), F.col("low")).otherwise(F.lit(float("-inf")))
         more = self._search(q.join(reached, query_key, "left").withColumn("least", least).drop("hits", "low"), query_key, carry)
-        hits = found if more is None else found.unionByName(more)
-        return rank_hits(hits, query_key, "doc_id").select(*result)
+        if more is not None:
+            found = merge_hits(found.join(q.select(query_key, "n"), query_key).select(*more.columns).union(more), query_key)
+        return ranked(found, query_key).select(*result)
 
     def _search(self, queries: DataFrame, query_key: str, carry: tuple[str, ...]) -> DataFrame | None:
         if self.clusters.empty:

@@ -173,3 +173,25 @@ def test_empty_index(spark, tmp_path):
     SearchIndex.build(docs).save(str(tmp_path / "index"))
     asked = spark.createDataFrame([(1, [1.0], 9)], "rid long, qvec array<double>, n int")
     assert SearchIndex.load(spark, str(tmp_path / "index")).search(asked, "rid").count() == 0
+
+
+def test_hits_of_a_block_are_one_row(spark):
+    """Few copies of rows and hits move: a small search is one block, and a query's hits there are one row."""
+    _, _, q, d = _frames(spark, np.random.default_rng(2), 40, 900, 5)
+    found = similarity.block_join(q, d, query_key="qid", item_key="did", ks=[5], metric="cosine").collect()
+    assert sorted((r.qid, len(r.hits)) for r in found) == [(i, 1 + i % 7) for i in range(40)]
+
+
+@pytest.mark.parametrize("entries", [50, 1 << 22])
+def test_groups_by_direction_miss_nothing(monkeypatch, entries):
+    monkeypatch.setattr(similarity, "CHUNK_ENTRIES", entries)
+    rng = np.random.default_rng(6)
+    items = (rng.standard_normal((20, 4))[rng.integers(0, 20, 600)] + rng.standard_normal((600, 4)) * 0.1) * rng.uniform(0, 3, (600, 1))
+    items[50:150] = items[0]  # copies
+    items[200:220] = 0.0
+    asked = np.vstack([rng.standard_normal((30, 4)), items[:5], -items[:5], np.zeros((1, 4))])
+    ns = 1 + np.arange(len(asked)) % 12
+    rows, cols, scores = similarity._Groups(items, np.arange(600)).best(asked, ns, np.full(len(asked), -np.inf))
+    for i, hits in _brute(asked, items, ns, 4, "dot").items():
+        assert [c + 1000 for c in cols[rows == i]] == [h[0] for h in hits]
+        assert scores[rows == i] == pytest.approx([h[1] for h in hits], abs=1e-9)
