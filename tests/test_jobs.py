@@ -1,10 +1,12 @@
 """Model stages, settings grid and output folders."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from conceptlens.functions.stemming import stem_candidates
-from conceptlens.operators import classify, cleaning, latent
+from conceptlens.operators import classify, cleaning, latent, search
 from conceptlens.plans import output, queries
 from conceptlens.plans.model import LsaModel
 
@@ -90,3 +92,19 @@ def test_stored_model_and_word_contributions(spark, tmp_path):
     for line in (1, 2):
         whole = sum(score for (i, doc), score in found.items() if i == line and doc < 2)
         assert sum(r.contribution for r in parts if r.line_id == line) == pytest.approx(whole, abs=1e-9)
+
+
+def test_words_are_added_up_before_they_are_shuffled(spark, capsys):
+    texts = [(1, "sara", ["api", "marah", "api"]), (2, "normal", ["kopi", "pagi"]), (3, "normal", ["pagi", "api", "kopi"])]
+    docs = spark.createDataFrame(texts, "doc_id long, label string, terms array<string>")
+    model = LsaModel.fit(docs, k=2)
+    folded = search.fold_in_terms(docs, model, "doc_id", "terms")
+    by_term = search.fold_in(search.query_vectors(docs, model.vocabulary, "doc_id", "terms"), model, "doc_id")
+    found, expected = ({r.doc_id: r.qvec for r in f.collect()} for f in (folded, by_term))
+    assert found.keys() == {1, 2, 3}
+    assert all(found[i] == pytest.approx(expected[i], abs=1e-9) for i in expected)
+    capsys.readouterr()
+    folded.explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(doc_id" in plan
+    assert not re.search(r"hashpartitioning\(doc_id#\w+, term_id", plan)
