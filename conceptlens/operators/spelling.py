@@ -12,8 +12,11 @@ from conceptlens.session import bounded_broadcast, keep
 
 def word_forms(lines: DataFrame) -> DataFrame:
     """``(form, n_uses, n_lines)`` for every token of the lower-cased lines (doc_id, text)."""
-    per_line = lines.select("doc_id", F.explode(tokenize(F.lower("text"))).alias("form")).groupBy("doc_id", "form").count()
-    return per_line.groupBy("form").agg(F.sum("count").alias("n_uses"), F.count("*").alias("n_lines"))
+    tokens = lines.select(tokenize(F.lower("text")).alias("tokens"))
+    # Each use is a row, and so is each line with the form; tasks add them up before any row moves.
+    counted = lambda of, use, line: F.transform(of, lambda t: F.struct(t.alias("form"), F.lit(use).alias("use"), F.lit(line).alias("line")))
+    rows = tokens.select(F.explode(F.concat(counted("tokens", 1, 0), counted(F.array_distinct("tokens"), 0, 1))).alias("t")).select("t.*")
+    return rows.groupBy("form").agg(F.sum("use").alias("n_uses"), F.sum("line").alias("n_lines"))
 
 
 def _shortened(words: DataFrame, word: str) -> DataFrame:

@@ -73,6 +73,22 @@ def test_clean_text_case_does_not_matter(spark):
     assert got[1] == got[2] == ["sapu", "rumahrumah"]
 
 
+@pytest.mark.parametrize("most", [500_000, 1])
+def test_tokens_are_replaced_in_place(spark, monkeypatch, most):
+    monkeypatch.setattr(cleaning, "REPLACED_WORDS", most)
+    rows = [(1, "Went İstanbul ΟΔΟΣ don't a1b2c3 the RICE rice"), (2, None), (3, "the"), (4, "x" * 40 + " went")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    stop, roots = _one(spark, ["the", "rice"], "word string"), _one(spark, ["pergi"], "root string")
+    forms = spark.createDataFrame([("went", "Pergi"), ("rice", "nasi")], "form string, lemma string")
+    cleaned = cleaning.clean_text(docs, stop, roots=roots, lemma_forms=forms)
+    assert {r.doc_id: r.terms for r in cleaned.collect()} == {
+        1: ["pergi", "stanbul", "οδος", "dont", "abc", "nasi", "nasi"], 2: [], 3: [], 4: ["x" * 40, "pergi"]
+    }
+    if most > 1:
+        # No row for each token, which would have to be sorted back into its document.
+        assert "Generate" not in cleaned._jdf.queryExecution().executedPlan().toString()
+
+
 def test_drop_short_docs(spark):
     df = spark.createDataFrame([(["a"],), (["a", "a"],), (["a", "", "b"],)], "terms array<string>")
     assert [r.terms for r in weighting.drop_short_docs(df).collect()] == [["a", "a"], ["a", "", "b"]]
