@@ -195,3 +195,21 @@ def test_groups_by_direction_miss_nothing(monkeypatch, entries):
     for i, hits in _brute(asked, items, ns, 4, "dot").items():
         assert [c + 1000 for c in cols[rows == i]] == [h[0] for h in hits]
         assert scores[rows == i] == pytest.approx([h[1] for h in hits], abs=1e-9)
+
+
+@pytest.mark.parametrize("metric", ["dot", "cosine"])
+@pytest.mark.parametrize("longest_rows", [20, 1_000])
+def test_summary_of_hits_needs_no_row_for_each(spark, metric, longest_rows):
+    rng = np.random.default_rng(5)
+    # The last queries repeat the first ones' vectors, but want fewer hits.
+    asked = np.tile(rng.normal(size=(30, 4)), (2, 1)).tolist()
+    q = spark.createDataFrame([(i, v, 7 if i < 30 else 3) for i, v in enumerate(asked)], "qid long, qvec array<double>, n int")
+    items = [(i, v) for i, v in enumerate(rng.normal(size=(300, 4)).tolist())]
+    d = spark.createDataFrame(items, "did long, vec array<double>")
+    search = lambda **more: top_n_join(q, d, query_key="qid", item_key="did", ks=[3, 4], metric=metric, longest_rows=longest_rows, **more)
+    expected = {}
+    for r in search().orderBy("qid", "k", "rank").collect():
+        expected.setdefault((r.qid, r.k), []).append(r.did)
+    summed = search(summary=lambda hits: F.transform(hits, lambda h: h["did"]))
+    assert {(r.qid, r.k): r.answer for r in summed.collect()} == expected
+    assert "Generate posexplode" not in summed._jdf.queryExecution().executedPlan().toString()
