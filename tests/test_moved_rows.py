@@ -28,3 +28,9 @@ def test_texts_stay_where_they_are_read(spark, tmp_path):
     shuffled = [x for x in plan(lines).splitlines() if "Exchange hashpartitioning" in x]
     assert shuffled and all("line_id" in x or "_id" in x for x in shuffled)
     assert "SortAggregate" not in plan(lines) and "first(text" not in plan(lines)
+
+
+def test_stored_tables_are_read_by_column(spark):
+    stored = cut_lineage(spark.createDataFrame([(1, "a"), (2, None)], "n long, s string"))
+    assert [tuple(r) for r in stored.orderBy("n").collect()] == [(1, "a"), (2, None)]
+    assert "ReadSchema: struct<n:bigint>" in plan(stored.select("n"))
