@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from conceptlens.operators import latent
-from conceptlens.session import bounded_broadcast, cut_lineage
+from conceptlens.session import bounded_broadcast, cut_lineage, keep
 
 # The matrix functions run in Python workers; ship this module by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -106,6 +106,7 @@ def randomized_singular_values(
     k_eff = min(k, n_docs, n_terms)
     if k_eff <= 0:
         return np.zeros(0)
+    weights = keep(weights)
     width = min(n_terms, block or (k_eff + 10))
     none = F.array().cast("array<double>")
     start = F.array(*[F.randn(seed + i) for i in range(width)])

@@ -30,6 +30,10 @@ def test_texts_stay_where_they_are_read(spark, tmp_path):
     assert "SortAggregate" not in plan(lines) and "first(text" not in plan(lines)
 
 
+def test_words_of_documents_are_not_stored(model):
+    assert not model.weights.is_cached
+
+
 def test_stored_tables_are_read_by_column(spark):
     stored = cut_lineage(spark.createDataFrame([(1, "a"), (2, None)], "n long, s string"))
     assert [tuple(r) for r in stored.orderBy("n").collect()] == [(1, "a"), (2, None)]
