@@ -16,6 +16,12 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture(scope="module")
+def model(spark):
+    texts = [(1, "sara", ["api", "marah", "api"]), (2, "normal", ["kopi", "pagi"]), (3, "normal", ["pagi", "api", "kopi"])]
+    return LsaModel.fit(spark.createDataFrame(texts, "doc_id long, label string, terms array<string>"), k=2)
+
+
 def test_texts_stay_where_they_are_read(spark, tmp_path):
     day = dt.datetime(2026, 3, 1)
     # Made-up comments: the first came three times, one has no id and came twice.
@@ -30,6 +36,20 @@ def test_texts_stay_where_they_are_read(spark, tmp_path):
     assert "SortAggregate" not in plan(lines) and "first(text" not in plan(lines)
 
 
+def test_requests_are_folded_in_where_they_lie(spark, model):
+    rows = [(1, ["api", "x", "kopi", "api"]), (2, ["x"]), (3, None), (4, []), (5, [None, "pagi"])]
+    asked = spark.createDataFrame(rows, "line_id long, words array<string>")
+    folded = search.fold_in_rows(asked, model, "words")
+    expected = {r.line_id: r.qvec for r in search.fold_in_terms(asked, model, "line_id", "words").collect()}
+    found = {r.line_id: r.qvec for r in folded.collect()}
+    assert {i for i, v in found.items() if v is not None} == expected.keys() == {1, 5}
+    assert all(found[i] == pytest.approx(v, abs=1e-12) for i, v in expected.items())
+    assert len(found) == 5 and "Exchange" not in plan(folded)
+    new = positions(model, asked.selectExpr("line_id doc_id", "'sara' label", "words terms"))
+    assert {r.doc_id: r.vec for r in new.collect()} == {i: pytest.approx(v or [0.0] * model.k) for i, v in found.items()}
+    assert "Exchange" not in plan(new)
+
+
 def test_words_of_documents_are_not_stored(model):
     assert not model.weights.is_cached
 
@@ -38,3 +58,20 @@ def test_stored_tables_are_read_by_column(spark):
     stored = cut_lineage(spark.createDataFrame([(1, "a"), (2, None)], "n long, s string"))
     assert [tuple(r) for r in stored.orderBy("n").collect()] == [(1, "a"), (2, None)]
     assert "ReadSchema: struct<n:bigint>" in plan(stored.select("n"))
+
+
+@pytest.mark.parametrize("entries", [60, 1 << 22])
+def test_longest_items_in_steps_miss_nothing(monkeypatch, entries):
+    monkeypatch.setattr(similarity, "FIRST_ROWS", 8)
+    monkeypatch.setattr(similarity, "CHUNK_ENTRIES", entries)
+    rng = np.random.default_rng(8)
+    items = rng.standard_normal((300, 3)) * np.exp(rng.uniform(-3, 1, (300, 1)))
+    items[40:70] = items[0]  # copies
+    items = items[np.argsort(-np.linalg.norm(items, axis=1), kind="stable")]
+    asked = np.vstack([rng.standard_normal((30, 3)), np.zeros((1, 3))])
+    ids, ns = rng.permutation(300), 1 + np.arange(31) % 12
+    rows, cols, scores, last = similarity._best_by_length(asked, ns, items, np.linalg.norm(items, axis=1), ids)
+    for i, own in enumerate(np.round(asked @ items.T, 9)):
+        best = np.lexsort((ids, -own))[: ns[i]]
+        assert cols[rows == i].tolist() == best.tolist()
+        assert own[best[-1]] - 1e-6 < last[i] <= own[best[-1]]
