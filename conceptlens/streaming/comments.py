@@ -29,7 +29,7 @@ from conceptlens.operators.stems import StemDictionary
 from conceptlens.plans import corpus, output
 from conceptlens.plans.model import LsaModel
 from conceptlens.plans.store import ModelStore
-from conceptlens.session import caches_released
+from conceptlens.session import caches_released, keep
 from conceptlens.sources import tables
 
 
@@ -77,7 +77,8 @@ def insert_new_lines(target: str, transform: Callable[[DataFrame], DataFrame]):
         if seen is not None:
             fresh = fresh.join(seen, "line_id", "left_anti")
         with caches_released():
-            transform(fresh).write.mode("append").parquet(target)
+            # Cleaning reads the lines once for their words and once to replace these.
+            transform(keep(fresh)).write.mode("append").parquet(target)
 
     return handle
 
@@ -120,7 +121,7 @@ def scorer(model: LsaModel, stop: DataFrame, roots: DataFrame, lemmas: DataFrame
 
     def score(lines: DataFrame) -> DataFrame:
         cleaned = cleaning.clean_text(lines.select("line_id", "thread_id", "text"), stop, roots=roots, lemma_forms=lemmas)
-        return score_lines(model, cleaned)
+        return score_lines(model, keep(cleaned))
 
     return score
 
