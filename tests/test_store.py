@@ -43,6 +43,16 @@ def test_documents_are_added_without_refitting(spark, fitted, tmp_path, monkeypa
     assert vectors(extend_published(store, new)) == after
 
 
+def test_positions_of_a_saved_model_are_stored_once(spark, tmp_path):
+    docs = spark.createDataFrame([(i, label, text.split()) for i, (label, text) in enumerate(TEXTS)], DOCS)
+    model = LsaModel.fit(docs, k=2)
+    assert not (model.documents.storageLevel.useMemory or model.documents.storageLevel.useDisk)
+    model.save(str(tmp_path / "model"))
+    files = model.doc_vectors.inputFiles()
+    assert files and all(str(tmp_path / "model" / "doc_vectors") in f for f in files)
+    assert vectors(model) == vectors(LsaModel.load(spark, str(tmp_path / "model"))) == vectors(LsaModel.fit(docs, k=2))
+
+
 def test_readers_switch_when_a_model_is_published(spark, fitted, tmp_path):
     store = ModelStore(spark, str(tmp_path / "store"))
     first, second = store.add(fitted), store.add(fitted.with_documents(fitted.doc_vectors.where("doc_id < 2")))
