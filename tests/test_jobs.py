@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from conceptlens.functions.stemming import stem_candidates
 from conceptlens.operators import classify, cleaning, latent, search
+from conceptlens.plans import model as fitting
 from conceptlens.plans import output, queries
 from conceptlens.plans.model import LsaModel
 
@@ -108,3 +109,15 @@ def test_words_are_added_up_before_they_are_shuffled(spark, capsys):
     plan = capsys.readouterr().out
     assert "hashpartitioning(doc_id" in plan
     assert not re.search(r"hashpartitioning\(doc_id#\w+, term_id", plan)
+
+
+def test_partitions_of_the_decomposition_are_bounded(spark, monkeypatch):
+    seen = []
+    whole = latent.truncated_svd
+    monkeypatch.setattr(latent, "truncated_svd", lambda vectors, *size: seen.append(vectors.rdd.getNumPartitions()) or whole(vectors, *size))
+    monkeypatch.setattr(fitting, "SVD_NONZEROS_PER_PARTITION", 1)
+    most = fitting.SVD_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+    rows = [(i, "sara", [f"w{i % 7}", f"w{i % 5}"]) for i in range(4 * most)]
+    docs = spark.createDataFrame(rows, "doc_id long, label string, terms array<string>").repartition(3 * most)
+    assert len(LsaModel.fit(docs, k=2).sigma) == 2
+    assert seen == [most]
